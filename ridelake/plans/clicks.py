@@ -4,7 +4,7 @@ JSON payloads the counting job publishes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.timecols import format_click_time
@@ -24,13 +24,16 @@ def clicks_per_window(clicks: DataFrame, window: str = CLICK_WINDOW) -> DataFram
     )
 
 
-def window_count_messages(counts: DataFrame) -> DataFrame:
-    """Compact JSON per window count: windowStart, windowEnd, page, count."""
-    payload = F.to_json(F.struct(
+def count_message() -> Column:
+    """Compact JSON of a window count: windowStart, windowEnd, page, count."""
+    return F.to_json(F.struct(
         format_click_time("window_start").alias("windowStart"),
         format_click_time("window_end").alias("windowEnd"),
         F.col("page"), F.col("count")))
-    return counts.select("window_start", "page", payload.alias("value"))
+
+
+def window_count_messages(counts: DataFrame) -> DataFrame:
+    return counts.select("window_start", "page", count_message().alias("value"))
 
 
 def click_payloads(clicks: DataFrame) -> DataFrame:

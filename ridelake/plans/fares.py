@@ -7,7 +7,7 @@ totals do not depend on the order rows are added in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.numeric import money
@@ -18,7 +18,7 @@ from ridelake.plans.rides import starts
 PAYMENT_TYPES = ("CARD", "CASH")
 
 
-def payment_type() -> F.Column:
+def payment_type() -> Column:
     return F.upper(F.trim(F.col("paymentType")))
 
 

@@ -9,7 +9,7 @@ on the uniformly spread ride id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import geo
@@ -21,7 +21,7 @@ LONG_RIDE = "INTERVAL 2 HOURS"
 COORDS = ("startLon", "startLat", "endLon", "endLat")
 
 
-def event_time() -> F.Column:
+def event_time() -> Column:
     return F.when(F.col("isStart"), F.col("startTime")).otherwise(F.col("endTime"))
 
 
@@ -76,7 +76,7 @@ def timeline(events: DataFrame) -> DataFrame:
     return numbered.select("seq", "rideId", "isStart", "event_time")
 
 
-def invalid_reason() -> F.Column:
+def invalid_reason() -> Column:
     bad_coord = None
     for c in COORDS:
         test = F.col(c).isNull() | F.isnan(F.col(c))
@@ -88,8 +88,13 @@ def invalid_reason() -> F.Column:
 def clean_events(events: DataFrame) -> DataFrame:
     """Valid events once per (rideId, isStart), with end_time, event_time and event_date."""
     valid = events.where(invalid_reason().isNull())
+    return clean_event_columns(valid.dropDuplicates(["rideId", "isStart"]))
+
+
+def clean_event_columns(valid: DataFrame) -> DataFrame:
+    """Output columns of the clean event table: the START placeholder end time becomes null."""
     return (
-        valid.dropDuplicates(["rideId", "isStart"])
+        valid
         .select(
             "rideId", "isStart", "startTime",
             F.when(~F.col("isStart"), F.col("endTime")).alias("end_time"),
@@ -179,7 +184,7 @@ def rides_per_heading(events: DataFrame, compat: bool = False) -> DataFrame:
     )
 
 
-def _float_text(c: str) -> F.Column:
+def _float_text(c: str) -> Column:
     return F.col(c).cast("string")
 
 

@@ -8,7 +8,7 @@ a large share of all trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.timecols import duration_minutes, hour_of_day
@@ -52,10 +52,9 @@ def busiest_hours(trips: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("rank", "dayHour", "pickups").orderBy("rank")
 
 
-def hour_report_lines(report: DataFrame) -> DataFrame:
-    """Render the hourly report as ``hour<TAB><TAB>count`` lines."""
-    return report.select(F.concat_ws("\t\t", F.col("dayHour").cast("string"),
-                                     F.col("pickups").cast("string")).alias("value"))
+def hour_line() -> Column:
+    """One hourly report line: the hour, two tabs, the count."""
+    return F.concat_ws("\t\t", F.col("dayHour").cast("string"), F.col("pickups").cast("string"))
 
 
 def borough_distance_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
