@@ -26,10 +26,14 @@ def dbl(c) -> Column:
 
 
 def in_box(lon, lat) -> Column:
-    """Inclusive box test; NaN and null fail (the result is never null)."""
+    """Inclusive box test on coordinates widened to double.
+
+    Spark orders NaN above every number, so a NaN coordinate fails the
+    upper bound; a null gives null, which a filter drops. Plain range
+    comparisons let Spark push the test down to the Parquet scan.
+    """
     lon, lat = dbl(lon), dbl(lat)
-    inside = lon.between(WEST, EAST) & lat.between(SOUTH, NORTH) & ~F.isnan(lon) & ~F.isnan(lat)
-    return F.coalesce(inside, F.lit(False))
+    return lon.between(WEST, EAST) & lat.between(SOUTH, NORTH)
 
 
 def grid_x(lon) -> Column:
@@ -42,7 +46,8 @@ def grid_y(lat) -> Column:
 
 def cell_id(lon, lat) -> Column:
     """Grid cell of a point inside the box, x + 250 * y; null outside it."""
-    return F.when(in_box(lon, lat), (grid_x(lon) + F.lit(GRID_COLUMNS) * grid_y(lat)).cast("int"))
+    return F.when(F.coalesce(in_box(lon, lat), F.lit(False)),
+                  (grid_x(lon) + F.lit(GRID_COLUMNS) * grid_y(lat)).cast("int"))
 
 
 def cell_center_lon(cell) -> Column:
