@@ -89,39 +89,61 @@ def heading_degrees_compat(lon1, lat1, lon2, lat2) -> Column:
     return (F.when(angle >= 0, F.floor(angle)).otherwise(F.ceil(angle)) + F.lit(179)).cast("int")
 
 
-def route_cells(x1, y1, x2, y2) -> Column:
-    """Cells a straight line between grid cells (x1, y1) and (x2, y2) crosses.
-
-    The line is walked column by column from its western end: column offset
-    i covers row offsets enter(i)..leave(i) toward the other end, with
-    t(i) = (i + 0.5) * m - 0.5 and m = dy / (dx + 1e-8). Built from nested
-    ``sequence``/``transform`` so it runs as generated code, without a loop.
-    """
+def _route_frame(x1, y1, x2, y2):
+    """West end, column span, row span, row direction and slope of a route."""
     x1, y1, x2, y2 = (col_(c).cast("int") for c in (x1, y1, x2, y2))
     west_first = x1 <= x2
     xw = F.when(west_first, x1).otherwise(x2)
     yw = F.when(west_first, y1).otherwise(y2)
     xe = F.when(west_first, x2).otherwise(x1)
     ye = F.when(west_first, y2).otherwise(y1)
-    dx = xe - xw
-    dy = F.abs(ye - yw)
-    sign = F.signum(ye - yw).cast("int")
+    return xw, yw, xe - xw, F.abs(ye - yw), F.signum(ye - yw).cast("int")
+
+
+def _row_span(i: Column, dx: Column, dy: Column) -> tuple[Column, Column]:
+    """Row offsets enter(i)..leave(i) covered in column offset i of the walk."""
     m = dy / (dx + F.lit(1e-8))
 
-    def t(i):
-        return (i + F.lit(0.5)) * m - F.lit(0.5)
+    def t(j):
+        return (j + F.lit(0.5)) * m - F.lit(0.5)
+
+    def enter(j):
+        return F.when(j == 0, F.lit(0)).otherwise(F.ceil(t(j - 1) + F.lit(0.05)).cast("int"))
+
+    leave = F.when(i == dx, dy).otherwise(
+        F.greatest(enter(i), (F.floor(t(i) - F.lit(0.05)) + 1).cast("int")))
+    return enter(i), leave
 
-    def enter(i):
-        return F.when(i == 0, F.lit(0)).otherwise(F.ceil(t(i - 1) + F.lit(0.05)).cast("int"))
 
-    def leave(i):
-        return F.when(i == dx, dy).otherwise(
-            F.greatest(enter(i), (F.floor(t(i) - F.lit(0.05)) + 1).cast("int")))
+def route_cells(x1, y1, x2, y2) -> Column:
+    """Cells a straight line between grid cells (x1, y1) and (x2, y2) crosses, as an array.
+
+    The line is walked column by column from its western end: column offset
+    i covers row offsets enter(i)..leave(i) toward the other end, with
+    t(i) = (i + 0.5) * m - 0.5 and m = dy / (dx + 1e-8).
+    """
+    xw, yw, dx, dy, sign = _route_frame(x1, y1, x2, y2)
 
     def column_cells(i):
-        return F.transform(
-            F.sequence(enter(i), leave(i)),
-            lambda k: xw + i + F.lit(GRID_COLUMNS) * (yw + sign * k),
-        )
+        enter, leave = _row_span(i, dx, dy)
+        return F.transform(F.sequence(enter, leave),
+                           lambda k: xw + i + F.lit(GRID_COLUMNS) * (yw + sign * k))
 
     return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), dx), column_cells)))
+
+
+def explode_route_cells(df, x1, y1, x2, y2, keep: list[str] | None = None):
+    """One row per (route, crossed cell): the walk of ``route_cells`` as two explodes.
+
+    Columns of the walk are exploded first, then the rows each column
+    covers; both steps are plain expressions, so they run as generated code.
+    A route yields each of its cells once.
+    """
+    keep = keep or []
+    xw, yw, dx, dy, sign = _route_frame(x1, y1, x2, y2)
+    cols = df.select(*keep, xw.alias("_xw"), yw.alias("_yw"), dx.alias("_dx"), dy.alias("_dy"),
+                     sign.alias("_s"), F.explode(F.sequence(F.lit(0), dx)).alias("_i"))
+    enter, leave = _row_span(F.col("_i"), F.col("_dx"), F.col("_dy"))
+    rows = cols.select(*keep, "_xw", "_yw", "_s", "_i", F.explode(F.sequence(enter, leave)).alias("_k"))
+    cell = F.col("_xw") + F.col("_i") + F.lit(GRID_COLUMNS) * (F.col("_yw") + F.col("_s") * F.col("_k"))
+    return rows.select(*keep, cell.cast("int").alias("cell_id"))

@@ -145,11 +145,10 @@ def route_traffic(events: DataFrame) -> DataFrame:
     most 650 per ride), counted with partial aggregation per cell.
     """
     rides = inside_city(ends(events))
-    cells = rides.select(F.explode(geo.route_cells(
-        geo.grid_x("startLon"), geo.grid_y("startLat"),
-        geo.grid_x("endLon"), geo.grid_y("endLat"))).alias("cell_id"))
-    return cells.groupBy(F.col("cell_id").cast("int").alias("cell_id")).agg(
-        F.count(F.lit(1)).alias("rides"))
+    cells = geo.explode_route_cells(
+        rides, geo.grid_x("startLon"), geo.grid_y("startLat"),
+        geo.grid_x("endLon"), geo.grid_y("endLat"))
+    return cells.groupBy("cell_id").agg(F.count(F.lit(1)).alias("rides"))
 
 
 def finished_ride_distances(events: DataFrame, compat: bool = False) -> DataFrame:

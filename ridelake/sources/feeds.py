@@ -22,21 +22,29 @@ def payload_text(col: str = "value") -> Column:
     return F.decode(F.col(col), "UTF-8")
 
 
+def _fields_once(df: DataFrame, fields: Column) -> DataFrame:
+    """Attach a struct of parsed fields as columns, evaluated once per row.
+
+    The one-element ``inline`` keeps a later filter on these fields from
+    being pushed below the parse, which would parse every payload again
+    inside the filter.
+    """
+    return df.select("*", F.inline(F.array(fields)))
+
+
 def with_click_fields(feed: DataFrame) -> DataFrame:
     """Add click_time, page and reason (null when the message is a valid click)."""
-    parsed = F.try_parse_json(payload_text())
-    shaped = feed.withColumn("_json", parsed).withColumn(
-        "_shape_ok", F.coalesce(F.schema_of_variant("_json") == F.lit(CLICK_SHAPE), F.lit(False)))
-    ts_text = F.when(F.col("_shape_ok"), F.variant_get("_json", "$.timestamp", "string"))
-    page = F.when(F.col("_shape_ok"), F.variant_get("_json", "$.page", "string"))
-    return (
-        shaped.withColumn("click_time", parse_click_time(ts_text))
-        .withColumn("page", page)
-        .withColumn("reason",
-                    F.when(~F.col("_shape_ok"), F.lit("not a timestamp/page JSON object"))
-                    .when(F.col("click_time").isNull(), F.lit("bad timestamp")))
-        .drop("_json", "_shape_ok")
+    parsed = (
+        feed.withColumn("_json", F.try_parse_json(payload_text()))
+        .withColumn("_shape_ok", F.coalesce(F.schema_of_variant("_json") == F.lit(CLICK_SHAPE), F.lit(False)))
+        .withColumn("_ts", F.when(F.col("_shape_ok"), F.variant_get("_json", "$.timestamp", "string")))
+        .withColumn("_time", parse_click_time(F.col("_ts")))
     )
+    page = F.when(F.col("_shape_ok"), F.variant_get("_json", "$.page", "string"))
+    reason = (F.when(~F.col("_shape_ok"), F.lit("not a timestamp/page JSON object"))
+              .when(F.col("_time").isNull(), F.lit("bad timestamp")))
+    fields = F.struct(F.col("_time").alias("click_time"), page.alias("page"), reason.alias("reason"))
+    return _fields_once(parsed, fields).drop("_json", "_shape_ok", "_ts", "_time")
 
 
 def valid_clicks(feed: DataFrame) -> DataFrame:
@@ -52,24 +60,20 @@ def quarantined_clicks(feed: DataFrame) -> DataFrame:
 def with_transaction_fields(feed: DataFrame) -> DataFrame:
     """Add account_id, amount, txn_time and reason (null when valid)."""
     parts = F.split(payload_text(), ",", -1)
-    account_txt, amount_txt, time_txt = (F.trim(F.get(parts, i)) for i in range(3))
-    account = F.when(account_txt.rlike(WHOLE_NUMBER), account_txt.try_cast("bigint"))
-    amount = F.when(amount_txt.rlike(WHOLE_NUMBER), amount_txt.try_cast("int"))
-    txn_time = F.when(time_txt.rlike(TRANSACTION_TIME_REGEX),
+    account_txt, amount_txt, time_txt = (F.trim(F.get(F.col("_parts"), i)) for i in range(3))
+    three = F.size("_parts") == 3
+    account = F.when(three & account_txt.rlike(WHOLE_NUMBER), account_txt.try_cast("bigint"))
+    amount = F.when(three & amount_txt.rlike(WHOLE_NUMBER), amount_txt.try_cast("int"))
+    txn_time = F.when(three & time_txt.rlike(TRANSACTION_TIME_REGEX),
                       F.try_to_timestamp(time_txt, F.lit(TRANSACTION_TIME_PATTERN)))
-    return (
-        feed.withColumn("_n", F.size(parts))
-        .withColumn("account_id", F.when(F.col("_n") == 3, account))
-        .withColumn("amount", F.when(F.col("_n") == 3, amount))
-        .withColumn("txn_time", F.when(F.col("_n") == 3, txn_time))
-        .withColumn("reason",
-                    F.when(F.col("value").isNull(), F.lit("empty message"))
-                    .when(F.col("_n") != 3, F.lit("not three fields"))
-                    .when(F.col("account_id").isNull(), F.lit("bad account"))
-                    .when(F.col("amount").isNull(), F.lit("bad amount"))
-                    .when(F.col("txn_time").isNull(), F.lit("bad time")))
-        .drop("_n")
-    )
+    reason = (F.when(F.col("value").isNull(), F.lit("empty message"))
+              .when(~three, F.lit("not three fields"))
+              .when(account.isNull(), F.lit("bad account"))
+              .when(amount.isNull(), F.lit("bad amount"))
+              .when(txn_time.isNull(), F.lit("bad time")))
+    fields = F.struct(account.alias("account_id"), amount.alias("amount"), txn_time.alias("txn_time"),
+                      reason.alias("reason"))
+    return _fields_once(feed.withColumn("_parts", parts), fields).drop("_parts")
 
 
 def valid_transactions(feed: DataFrame) -> DataFrame:

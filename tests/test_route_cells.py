@@ -71,3 +71,30 @@ def test_route_cells_form_connected_paths(spark):
                         seen.add((nx, ny))
                         todo.append((nx, ny))
         assert seen == cells
+
+
+def test_exploded_cells_equal_the_walk(spark):
+    cases = [(10, 30, 10 + dx, 30 + dy) for dx in range(0, 20) for dy in range(-19, 20)]
+    cases += [(x2, y2, x1, y1) for x1, y1, x2, y2 in cases]
+    df = spark.createDataFrame([(n, *c) for n, c in enumerate(cases)], "n int, x1 int, y1 int, x2 int, y2 int")
+    got = {}
+    for r in geo.explode_route_cells(df, "x1", "y1", "x2", "y2", keep=["n"]).collect():
+        got.setdefault(r["n"], []).append(r["cell_id"])
+    for n, c in enumerate(cases):
+        assert sorted(got[n]) == sorted(walk(*c)), c
+        assert len(got[n]) == len(set(got[n]))
+
+
+def test_route_traffic_counts_rides_per_cell(spark, sf0001):
+    from ridelake.plans import rides
+    from ridelake.plans.inputs import ride_events
+    ev = ride_events(spark, sf0001)
+    ends = rides.inside_city(rides.ends(ev)).select(
+        geo.grid_x("startLon").alias("a"), geo.grid_y("startLat").alias("b"),
+        geo.grid_x("endLon").alias("c"), geo.grid_y("endLat").alias("d")).collect()
+    want = {}
+    for r in ends:
+        for cell in walk(int(r["a"]), int(r["b"]), int(r["c"]), int(r["d"])):
+            want[cell] = want.get(cell, 0) + 1
+    got = {r["cell_id"]: r["rides"] for r in rides.route_traffic(ev).collect()}
+    assert got == want
