@@ -85,6 +85,28 @@ def fare_text_lines(fares: DataFrame) -> DataFrame:
     ).alias("line"))
 
 
+def driver_days(events: DataFrame, fares: DataFrame) -> DataFrame:
+    """Per driver and UTC day of ride start: rides, finished rides, minutes and fares.
+
+    Rides come from START events (one per ride); a ride is finished when it
+    has an END, and its minutes are (end - start) / 60. Fares are counted
+    once per ride, rounded to cents. All three inputs are keyed by ride id,
+    so the joins reuse one hash partitioning.
+    """
+    start = starts(events).select("rideId", "driverId", "startTime")
+    end = events.where(~F.col("isStart")).groupBy("rideId").agg(F.max("endTime").alias("_end"))
+    fare = fares.dropDuplicates(["rideId"]).select("rideId", money("totalFare").alias("_fare"))
+    seconds = F.unix_seconds("_end") - F.unix_seconds("startTime")
+    return (
+        start.join(end, "rideId", "left").join(fare, "rideId", "left")
+        .groupBy("driverId", F.to_date("startTime").alias("day"))
+        .agg(F.count(F.lit(1)).alias("rides"),
+             F.count("_end").alias("finished"),
+             F.round(F.sum(seconds) / F.lit(60.0), 2).alias("minutes"),
+             F.coalesce(F.sum("_fare"), F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("total_fare"))
+    )
+
+
 def hourly_driver_fares_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return hourly_fares(inputs.ride_fares(spark, base_dir))
 
@@ -101,6 +123,10 @@ def fare_ingest_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_fares(inputs.ride_fares(spark, base_dir))
 
 
+def driver_day_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return driver_days(inputs.ride_events(spark, base_dir), inputs.ride_fares(spark, base_dir))
+
+
 def fare_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return fare_text_lines(inputs.ride_fares(spark, base_dir))
 
@@ -140,3 +166,18 @@ SELECT DISTINCT rideId, taxiId, driverId, startTime, upper(trim(paymentType)) AS
        CAST(startTime AT TIME ZONE 'UTC' AS DATE) AS event_date
 FROM ride_fares WHERE upper(trim(paymentType)) IN ('CARD', 'CASH')
 """
+
+DRIVER_DAY_SUMMARY_SQL = """
+WITH s AS (SELECT DISTINCT rideId, driverId, startTime FROM ride_events WHERE isStart),
+e AS (SELECT rideId, max(endTime) AS end_time FROM ride_events WHERE NOT isStart GROUP BY rideId),
+f AS (SELECT DISTINCT rideId,
+             CAST(round(CAST(CAST(totalFare AS DOUBLE) AS DECIMAL(38, 12)), 2) AS DECIMAL(10, 2)) AS fare
+      FROM ride_fares)
+SELECT s.driverId, CAST(s.startTime AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS rides,
+       count(e.end_time) AS finished,
+       CAST(round(CAST(sum(epoch(date_trunc('second', e.end_time)) - epoch(date_trunc('second', s.startTime)))
+                       AS DECIMAL(38, 12)) / 60, 2) AS DOUBLE) AS minutes,
+       CAST(coalesce(sum(f.fare), 0) AS DECIMAL(20, 2)) AS total_fare
+FROM s LEFT JOIN e ON s.rideId = e.rideId LEFT JOIN f ON s.rideId = f.rideId
+GROUP BY 1, 2
+"""

@@ -25,6 +25,22 @@ def event_time() -> Column:
     return F.when(F.col("isStart"), F.col("startTime")).otherwise(F.col("endTime"))
 
 
+def ride_events_from_rides(rides: DataFrame) -> DataFrame:
+    """Expand each finished ride into its START and END events.
+
+    ``rides`` holds one row per ride with the event-record fields (startTime
+    and endTime both known). The START carries the 1970-01-01 placeholder as
+    its end time, as the event stream delivers it.
+    """
+    placeholder = F.lit("1970-01-01 00:00:00").cast("timestamp")
+    exploded = rides.withColumn("isStart", F.explode(F.array(F.lit(True), F.lit(False))))
+    return exploded.select(
+        "rideId", "isStart", "startTime",
+        F.when(F.col("isStart"), placeholder).otherwise(F.col("endTime")).alias("endTime"),
+        *COORDS, "passengerCnt", "taxiId", "driverId",
+    )
+
+
 def inside_city(events: DataFrame) -> DataFrame:
     """Events whose start and end points both lie inside the city box."""
     return events.where(geo.in_box("startLon", "startLat") & geo.in_box("endLon", "endLat"))

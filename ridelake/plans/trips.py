@@ -18,6 +18,14 @@ from ridelake.plans import inputs
 ZONE_KEYS = {"dropoff": "DOLocationID", "pickup": "PULocationID"}
 
 
+def rounded_mean(col: str, places: int = 2) -> Column:
+    """Mean rounded half up, computed in decimal so that exact ties round up.
+
+    A double average can land just below a tie (3.8349999... for 3.835).
+    """
+    return F.round(F.avg(F.col(col).cast("decimal(30,8)")), places).cast("double")
+
+
 def with_borough(trips: DataFrame, zones: DataFrame, zone_side: str = "dropoff",
                  how: str = "left") -> DataFrame:
     """Attach the Borough of the trip's drop-off (default) or pickup zone."""
@@ -65,7 +73,7 @@ def borough_distance_summary(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("total_trips"),
             F.min("trip_distance").alias("min_distance"),
-            F.round(F.avg("trip_distance"), 2).alias("mean_distance"),
+            rounded_mean("trip_distance").alias("mean_distance"),
             F.max("trip_distance").alias("max_distance"),
         )
         .orderBy(F.desc("total_trips"), F.asc("Borough"))
@@ -92,6 +100,26 @@ def borough_hour_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per (pickup borough, drop-off borough) with mean distance and total fares.
+
+    Both zone lookups broadcast the same checked dimension; unmatched zone
+    ids keep a null borough on their side.
+    """
+    dim = broadcast_if_small(zones.select("LocationID", "Borough"))
+    pu = dim.select(F.col("LocationID").alias("_pu"), F.col("Borough").alias("pickup_borough"))
+    do = dim.select(F.col("LocationID").alias("_do"), F.col("Borough").alias("dropoff_borough"))
+    return (
+        trips.select("PULocationID", "DOLocationID", "trip_distance", "total_amount")
+        .join(pu, F.col("PULocationID") == F.col("_pu"), "left")
+        .join(do, F.col("DOLocationID") == F.col("_do"), "left")
+        .groupBy("pickup_borough", "dropoff_borough")
+        .agg(F.count(F.lit(1)).alias("trips"),
+             rounded_mean("trip_distance").alias("mean_distance"),
+             F.sum(F.col("total_amount").cast("decimal(12,2)")).cast("decimal(20,2)").alias("total_amount"))
+    )
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, name, SQL type, row count and null count.
 
@@ -164,6 +192,10 @@ def borough_hour_pickups(spark: SparkSession, base_dir: str) -> DataFrame:
     return borough_hour_counts(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
 
 
+def borough_pair_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return borough_flows(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
+
+
 def trips_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_profile(inputs.trips(spark, base_dir))
 
@@ -213,12 +245,22 @@ ORDER BY pickups DESC, dayHour LIMIT 10
 
 PICKUP_BOROUGH_DISTANCE_STATS_SQL = """
 SELECT z.Borough AS Borough, count(*) AS total_trips, min(t.trip_distance) AS min_distance,
-       CAST(round(CAST(avg(t.trip_distance) AS DECIMAL(38, 12)), 2) AS DOUBLE) AS mean_distance,
+       CAST(round(avg(CAST(t.trip_distance AS DECIMAL(30, 8))), 2) AS DOUBLE) AS mean_distance,
        max(t.trip_distance) AS max_distance
 FROM trips t JOIN taxi_zones z ON t.PULocationID = z.LocationID
 GROUP BY z.Borough
 """
 
+BOROUGH_PAIR_FLOWS_SQL = """
+SELECT p.Borough AS pickup_borough, d.Borough AS dropoff_borough, count(*) AS trips,
+       CAST(round(avg(CAST(t.trip_distance AS DECIMAL(30, 8))), 2) AS DOUBLE) AS mean_distance,
+       CAST(sum(CAST(t.total_amount AS DECIMAL(12, 2))) AS DECIMAL(20, 2)) AS total_amount
+FROM trips t
+LEFT JOIN taxi_zones p ON t.PULocationID = p.LocationID
+LEFT JOIN taxi_zones d ON t.DOLocationID = d.LocationID
+GROUP BY 1, 2
+"""
+
 TRIP_DISTANCE_SUMMARY_SQL = """
 SELECT count(*) AS count, avg(trip_distance) AS mean, stddev_samp(trip_distance) AS stddev,
        min(trip_distance) AS min, max(trip_distance) AS max

@@ -84,3 +84,16 @@ def valid_transactions(feed: DataFrame) -> DataFrame:
 def quarantined_transactions(feed: DataFrame) -> DataFrame:
     return with_transaction_fields(feed).where(F.col("reason").isNotNull()).select(
         "partition", "offset", "value", "reason")
+
+
+def fail_on_malformed(parsed: DataFrame, what: str = "message") -> DataFrame:
+    """Stop the job at the first malformed message instead of quarantining it.
+
+    Takes the output of ``with_click_fields`` or ``with_transaction_fields``;
+    the check runs inside the executors (``raise_error``), so it also works
+    on a stream.
+    """
+    error = F.raise_error(F.concat(
+        F.lit(f"malformed {what} at partition "), F.col("partition").cast("string"),
+        F.lit(" offset "), F.col("offset").cast("string"), F.lit(": "), F.col("reason")))
+    return parsed.where(F.when(F.col("reason").isNotNull(), error).isNull()).drop("reason")

@@ -50,3 +50,29 @@ def finish(query: StreamingQuery, timeout_s: float = 900) -> list[dict]:
     if error is not None:
         raise RuntimeError(str(error))
     return [p for p in query.recentProgress]
+
+
+def start_console(stream: DataFrame, rows: int = 20, mode: str = "append",
+                  processing_time: str | None = None) -> StreamingQuery:
+    """Print each micro-batch (at most ``rows`` rows) for a quick look at a stream."""
+    writer = stream.writeStream.format("console").outputMode(mode).option("numRows", rows) \
+        .option("truncate", "false")
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
+def start_topic_sink(stream: DataFrame, brokers: str, checkpoint_dir: str, topic: str = "output",
+                     processing_time: str | None = "1 second") -> StreamingQuery:
+    """Publish a stream's ``value`` column (and ``key`` if present) to a Kafka topic.
+
+    Delivery is at least once: a restarted query may resend the messages of
+    its last unfinished micro-batch. Needs the Spark Kafka connector.
+    """
+    cols = [c for c in ("key", "value") if c in stream.columns]
+    writer = (stream.select(*cols).writeStream.format("kafka")
+              .option("kafka.bootstrap.servers", brokers).option("topic", topic)
+              .option("checkpointLocation", checkpoint_dir).outputMode("append"))
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

@@ -315,3 +315,47 @@ def test_iso_instant_fraction(spark):
                                 (dt.datetime(2025, 3, 1, 0, 0, 11, 123456),)], "t timestamp")
     assert [r[0] for r in df.select(iso_instant("t")).collect()] == [
         "2025-03-01T00:00:11Z", "2025-03-01T00:00:11.120Z", "2025-03-01T00:00:11.123456Z"]
+
+
+def test_fail_fast_parsing_names_the_message(spark):
+    from ridelake.sources.feeds import fail_on_malformed, with_click_fields
+    # Made-up payloads: one valid, one truncated.
+    feed = spark.createDataFrame([(0, 0, T0, bytearray(b'{"timestamp":"05-03-2025 09:00:35:057","page":"/a"}')),
+                                  (0, 1, T0, bytearray(b'{"timestamp":'))], schemas.CLICK_MESSAGE)
+    with pytest.raises(Exception, match="malformed click at partition 0 offset 1"):
+        fail_on_malformed(with_click_fields(feed), "click").collect()
+    ok = fail_on_malformed(with_click_fields(feed.where("offset = 0")), "click").collect()
+    assert len(ok) == 1
+
+
+def test_finished_rides_expand_to_events(spark):
+    from ridelake.plans.inputs import ride_events
+    import os
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    ev = ride_events(spark, folder)
+    finished = rides.ends(ev)
+    expanded = rides.ride_events_from_rides(finished)
+    both = ev.join(finished.select("rideId"), "rideId", "left_semi").dropDuplicates(["rideId", "isStart"])
+    from tests.conftest import as_bag
+    assert as_bag(expanded.collect()) == as_bag(both.select(*expanded.columns).collect())
+
+
+def test_zone_csv_readers(spark, scratch):
+    from ridelake.sources.tables import read_zones_csv
+    path = f"{scratch}/zones.csv"
+    with open(path, "w") as fh:
+        fh.write('"LocationID","Borough","Zone","service_zone"\n1,"EWR","Newark Airport","EWR"\n'
+                 '264,"Unknown","NV","N/A"\n265,"Unknown","NA","N/A"\n')
+    typed = read_zones_csv(spark, path)
+    assert dict(typed.dtypes)["LocationID"] == "int"
+    strings = read_zones_csv(spark, path, infer_types=False)
+    assert set(dict(strings.dtypes).values()) == {"string"}
+    assert [r["Zone"] for r in strings.orderBy("LocationID").collect()] == ["Newark Airport", "NV", "NA"]
+    assert sorted(r["Borough"] for r in zones.zones_by_borough(typed).collect()) == ["EWR", "Unknown"]
+
+
+def test_join_on_shared_name_keeps_one_key(spark):
+    left = spark.createDataFrame([(1, "1"), (2, "2"), (3, "3")], "int int, str string")
+    right = spark.createDataFrame([(1, "2"), (2, "3"), (3, "4")], "int int, str string")
+    rows = sorted(tuple(r) for r in left.join(right, "int").collect())
+    assert rows == [(1, "1", "2"), (2, "2", "3"), (3, "3", "4")]

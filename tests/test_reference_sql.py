@@ -21,6 +21,7 @@ CASES = [
     (trips.borough_hour_pickups, trips.PICKUPS_PER_BOROUGH_AND_HOUR_SQL),
     (trips.valid_trips, trips.VALID_TRIPS_SQL),
     (trips.trips_load, trips.TRIPS_WITH_PICKUP_DATE_SQL),
+    (trips.borough_pair_flows, trips.BOROUGH_PAIR_FLOWS_SQL),
     (zones.zones_per_borough, zones.UPPERCASE_ZONES_PER_BOROUGH_SQL),
     (zones.zones_per_borough_text, zones.UPPERCASE_ZONE_LINES_PER_BOROUGH_SQL),
     (distance.distance_percent_rank, distance.DISTANCE_PERCENT_RANK_SQL),
@@ -44,6 +45,7 @@ CASES = [
     (fares.hourly_top_driver, fares.HOURLY_TOP_DRIVER_SQL),
     (fares.ride_fare_join, fares.RIDES_WITH_FARES_SQL),
     (fares.fare_ingest_batch, fares.CLEAN_FARES_SQL),
+    (fares.driver_day_summary, fares.DRIVER_DAY_SUMMARY_SQL),
     (clicks.click_feed_parse, clicks.VALID_CLICKS_SQL),
     (clicks.click_counts_batch, clicks.CLICKS_PER_15S_WINDOW_SQL),
     (clicks.click_counts_hourly, clicks.CLICKS_PER_HOUR_WINDOW_SQL),
