@@ -63,8 +63,10 @@ def unfinished_rides(events: DataFrame) -> DataFrame:
     cancels the alert. Anti-join on the ride id with a time-range condition.
     """
     start = starts(events).select("rideId", "startTime", "taxiId", "driverId")
+    # Repeated END deliveries collapse before the shuffle (partial aggregation),
+    # so a ride delivered many times does not load one join partition.
     end = events.where(~F.col("isStart")).select(
-        F.col("rideId").alias("_rid"), F.col("endTime").alias("_end"))
+        F.col("rideId").alias("_rid"), F.col("endTime").alias("_end")).distinct()
     cond = ((F.col("rideId") == F.col("_rid"))
             & (F.col("_end") >= F.col("startTime"))
             & (F.col("_end") <= F.col("startTime") + F.expr(LONG_RIDE)))

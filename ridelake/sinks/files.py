@@ -4,6 +4,7 @@ stay spread over many files, partitioned by date."""
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_single_parquet(report: DataFrame, out_dir: str, order: list[Column] | None = None) -> None:
@@ -33,14 +34,17 @@ def write_text_lines(lines: DataFrame, out_dir: str, single_file: bool = False,
     lines.write.mode("overwrite").text(out_dir)
 
 
-def write_partitioned(df: DataFrame, out_dir: str, partition_col: str,
+def write_partitioned(df: DataFrame, out_dir: str, partition_col: str, spread: int = 16,
                       max_records_per_file: int = 5_000_000) -> None:
     """Overwrite a table partitioned by ``partition_col`` (for example a date).
 
-    Rows are clustered by the partition value before writing so each task
-    writes few files; ``maxRecordsPerFile`` splits a very large day.
+    Rows are clustered by the partition value so each task writes few files,
+    and each value is spread over up to ``spread`` tasks by a hash of the
+    whole row, so one very large day does not land in a single task. The
+    hash is deterministic, so a retried task writes the same rows.
     """
-    (df.repartition(partition_col)
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
+    (df.repartition(F.col(partition_col), salt)
        .write.mode("overwrite")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(partition_col)

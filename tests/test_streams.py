@@ -131,3 +131,16 @@ def test_stream_cells_equal_batch(spark, sf0001, scratch):
     from ridelake.plans.rides import hourly_start_cells
     want = hourly_start_cells(spark.read.parquet(f"{sf0001}/ride_events.parquet"))
     assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+def test_long_ride_app_resumes_without_repeats(spark, scratch):
+    from ridelake.streaming import apps
+    m = dt.timedelta(minutes=1)
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    put(spark, src, 0, [ev(1, True, T0, EPOCH), ev(2, True, T0, EPOCH)], schemas.RIDE_EVENT)
+    apps.long_ride_app(spark, f"{src}/*/*.parquet", out, ck, available_now=True).awaitTermination(300)
+    put(spark, src, 1, [ev(1, False, T0, T0 + 20 * m), ev(3, True, T0 + 3 * m, EPOCH)], schemas.RIDE_EVENT)
+    put(spark, src, 2, [ev(-1, True, FAR, EPOCH), ev(-1, False, FAR, FAR)], schemas.RIDE_EVENT)
+    apps.long_ride_app(spark, f"{src}/*/*.parquet", out, ck, available_now=True).awaitTermination(300)
+    alerts = [r["rideId"] for r in spark.read.parquet(out).where("rideId >= 0").collect()]
+    assert sorted(alerts) == [2, 3]
