@@ -2,10 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Fix the number of state partitions of queries started inside the block.
+
+    A stream's first run records ``spark.sql.shuffle.partitions`` in its
+    checkpoint and keeps it on every restart, and streams get no adaptive
+    coalescing, so the value decides how many state stores each stateful
+    step keeps per micro-batch. Defaults to the cluster's parallelism.
+    """
+    n = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def start_file_sink(stream: DataFrame, out_dir: str, checkpoint_dir: str, fmt: str = "parquet",
                     mode: str = "append", available_now: bool = True,
                     processing_time: str | None = None, partition_by: str | None = None,
@@ -26,7 +46,8 @@ def start_file_sink(stream: DataFrame, out_dir: str, checkpoint_dir: str, fmt: s
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(stream.sparkSession):
+        return writer.start()
 
 
 def start_foreach_batch(stream: DataFrame, handler, checkpoint_dir: str, mode: str = "update",
@@ -37,7 +58,8 @@ def start_foreach_batch(stream: DataFrame, handler, checkpoint_dir: str, mode: s
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(stream.sparkSession):
+        return writer.start()
 
 
 def finish(query: StreamingQuery, timeout_s: float = 900) -> list[dict]:
@@ -59,7 +81,8 @@ def start_console(stream: DataFrame, rows: int = 20, mode: str = "append",
         .option("truncate", "false")
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(stream.sparkSession):
+        return writer.start()
 
 
 def start_topic_sink(stream: DataFrame, brokers: str, checkpoint_dir: str, topic: str = "output",
@@ -75,4 +98,5 @@ def start_topic_sink(stream: DataFrame, brokers: str, checkpoint_dir: str, topic
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with state_partitions(stream.sparkSession):
+        return writer.start()
