@@ -359,3 +359,13 @@ def test_join_on_shared_name_keeps_one_key(spark):
     right = spark.createDataFrame([(1, "2"), (2, "3"), (3, "4")], "int int, str string")
     rows = sorted(tuple(r) for r in left.join(right, "int").collect())
     assert rows == [(1, "1", "2"), (2, "2", "3"), (3, "3", "4")]
+
+
+def test_spend_bucket_size_is_a_parameter(spark):
+    txns = spark.createDataFrame([(0, 0, 5, 10, dt.datetime(2025, 3, 1, 13, 10)),
+                                  (0, 1, 5, 7, dt.datetime(2025, 3, 1, 13, 50))],
+                                 "partition int, offset long, account_id long, amount int, txn_time timestamp")
+    hourly = {(r["log_ts"], r["amount"]) for r in spend.hourly_spend(txns).collect()}
+    assert hourly == {(dt.datetime(2025, 3, 1, 13, 0), 17)}
+    halves = {(r["log_ts"], r["amount"]) for r in spend.hourly_spend(txns, "30 minutes").collect()}
+    assert halves == {(dt.datetime(2025, 3, 1, 13, 0), 10), (dt.datetime(2025, 3, 1, 13, 30), 7)}
