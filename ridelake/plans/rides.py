@@ -315,8 +315,9 @@ WHERE {_START_BOX} GROUP BY 1
 """
 
 START_CELL_HEATMAP_SQL = f"""
-SELECT cell_id, -74.05 + (cell_id % 250 + 0.5) * 0.0014 AS center_lon,
-       41.0 - (floor(cell_id / 250) + 0.5) * 0.00125 AS center_lat, rides
+SELECT cell_id, CAST(-74.05 AS DOUBLE) + (cell_id % 250 + CAST(0.5 AS DOUBLE)) * CAST(0.0014 AS DOUBLE) AS center_lon,
+       CAST(41.0 AS DOUBLE) - (floor(cell_id / 250) + CAST(0.5 AS DOUBLE)) * CAST(0.00125 AS DOUBLE) AS center_lat,
+       rides
 FROM ({RIDES_PER_START_CELL_SQL})
 """
 

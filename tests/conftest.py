@@ -67,9 +67,18 @@ def as_bag(rows) -> list[tuple]:
     return sorted((tuple(normalize(v) for v in r) for r in rows), key=repr)
 
 
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date",
+    "TIMESTAMP": "timestamp", "TIMESTAMP WITH TIME ZONE": "timestamp", "BOOLEAN": "boolean",
+    "FLOAT": "float", "SMALLINT": "smallint", "BLOB": "binary",
+}
+
+
 def assert_matches_sql(df, folder: str, sql: str) -> None:
-    """Compare a query's rows (order ignored) and column names with DuckDB over the same tables."""
+    """Compare a query's rows (order ignored), column names and types with DuckDB."""
     con = duck(folder)
+    types = [DUCK_TO_SPARK.get(str(t), str(t).lower()) for t in con.sql(sql).types]
+    assert [t for _, t in df.dtypes] == types
     expected = con.execute(sql).fetchall()
     names = [d[0] for d in con.description]
     assert df.columns == names
