@@ -34,6 +34,28 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def cluster_settings(total_cores: int, input_split: str = "512m",
+                     shuffle_target: str = "256m") -> dict[str, str]:
+    """Session settings for a large cluster with ``total_cores`` executor cores.
+
+    Input splits of ``input_split`` keep the task count of a 100 TB scan in
+    the hundreds of thousands rather than millions; shuffles start with
+    three partitions per core and adaptive execution merges them toward
+    ``shuffle_target`` per partition and splits skewed join partitions.
+    Pass the result as ``extra`` to ``build_session`` or to spark-submit.
+    """
+    return {
+        "spark.sql.files.maxPartitionBytes": input_split,
+        "spark.sql.shuffle.partitions": str(3 * total_cores),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffle_target,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def use_utc(spark: SparkSession) -> None:
     """All stored times are UTC instants and every report is stated in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
