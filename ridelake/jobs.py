@@ -6,6 +6,8 @@
     python -m ridelake.jobs load-trips     --trips PATH --out DIR
     python -m ridelake.jobs spend-upsert   --tables DIR --jdbc-url URL
     python -m ridelake.jobs export-lines   --tables DIR --out DIR
+    python -m ridelake.jobs parse-feeds    --tables DIR --out DIR
+    python -m ridelake.jobs export-feeds   --tables DIR --out DIR
 
 ``--tables`` is a folder holding the input tables as ``<name>.parquet``.
 """
@@ -17,15 +19,21 @@ import argparse
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.plans import distance, fares, inputs, rides, spend, trips
+from ridelake.plans import clicks, distance, fares, inputs, rides, spend, trips
 from ridelake.sinks import files, jdbc
-from ridelake.sources.feeds import quarantined_transactions, valid_transactions
-from ridelake.sources.tables import read_trips
+from ridelake.sources.feeds import (
+    quarantined_transactions, valid_clicks, valid_transactions, with_click_fields, with_transaction_fields)
+from ridelake.sources.tables import read_trips, read_zones_csv
 
 
-def publish_top_boroughs(spark: SparkSession, tables: str, out_dir: str, pickup: bool = False) -> None:
-    """Borough counts as one ordered Parquet file, with a preview printed first."""
-    report = trips.trips_per_borough(inputs.trips(spark, tables), inputs.zones(spark, tables),
+def publish_top_boroughs(spark: SparkSession, tables: str, out_dir: str, pickup: bool = False,
+                         zones_csv: str | None = None) -> None:
+    """Borough counts as one ordered Parquet file, with a preview printed first.
+
+    Zones come from the zone table, or from a CSV file with a header line.
+    """
+    zone_rows = read_zones_csv(spark, zones_csv) if zones_csv else inputs.zones(spark, tables)
+    report = trips.trips_per_borough(inputs.trips(spark, tables), zone_rows,
                                      "pickup" if pickup else "dropoff").persist()
     files.preview(report)
     files.write_single_parquet(report, out_dir, [F.desc("count"), F.asc_nulls_last("Borough")])
@@ -70,11 +78,42 @@ def export_lines(spark: SparkSession, tables: str, out_dir: str) -> None:
     files.write_text_lines(fares.fare_text_lines(inputs.ride_fares(spark, tables)), f"{out_dir}/ride_fares")
 
 
+def parse_feeds(spark: SparkSession, tables: str, out_dir: str) -> None:
+    """Typed clicks and payments, with malformed messages in quarantine tables.
+
+    Each feed is parsed once (cached) and written twice: valid records and
+    (partition, offset, raw value, reason) for the rejects.
+    """
+    for name, parse, columns in (
+        ("click_feed", with_click_fields, ["partition", "offset", "click_time", "page"]),
+        ("transaction_feed", with_transaction_fields,
+         ["partition", "offset", "account_id", "amount", "txn_time"]),
+    ):
+        feed = inputs.click_feed(spark, tables) if name == "click_feed" else inputs.transaction_feed(spark, tables)
+        parsed = parse(feed).persist()
+        parsed.where(F.col("reason").isNull()).select(*columns).write.mode("overwrite").parquet(
+            f"{out_dir}/{name}/valid")
+        parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason") \
+            .write.mode("overwrite").parquet(f"{out_dir}/{name}/quarantine")
+        parsed.unpersist()
+
+
+def export_feeds(spark: SparkSession, tables: str, out_dir: str) -> None:
+    """Valid clicks as JSON payload lines; valid payments as (key, timestamp, value) messages."""
+    clicks_valid = valid_clicks(inputs.click_feed(spark, tables))
+    files.write_text_lines(clicks.click_payloads(clicks_valid).select("value"), f"{out_dir}/clicks")
+    txns = valid_transactions(inputs.transaction_feed(spark, tables))
+    (spend.transaction_messages(txns)
+     .select("key", F.col("message_time").alias("timestamp"), F.col("value").cast("binary").alias("value"))
+     .write.mode("overwrite").parquet(f"{out_dir}/transactions"))
+
+
 def main(argv: list[str] | None = None) -> None:
     from ridelake.session import build_session
     parser = argparse.ArgumentParser(prog="ridelake.jobs")
     parser.add_argument("job", choices=["top-boroughs", "hourly-report", "distance-mart", "load-trips",
-                                        "spend-upsert", "export-lines"])
+                                        "spend-upsert", "export-lines", "parse-feeds", "export-feeds"])
+    parser.add_argument("--zones-csv")
     parser.add_argument("--tables")
     parser.add_argument("--trips")
     parser.add_argument("--out")
@@ -85,7 +124,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.job == "top-boroughs":
-        publish_top_boroughs(spark, args.tables, args.out, args.pickup)
+        publish_top_boroughs(spark, args.tables, args.out, args.pickup, args.zones_csv)
     elif args.job == "hourly-report":
         publish_hourly_report(spark, args.tables, args.out)
     elif args.job == "distance-mart":
@@ -96,6 +135,10 @@ def main(argv: list[str] | None = None) -> None:
         upsert_spend_report(spark, args.tables, args.jdbc_url, args.table or "spend_report")
     elif args.job == "export-lines":
         export_lines(spark, args.tables, args.out)
+    elif args.job == "parse-feeds":
+        parse_feeds(spark, args.tables, args.out)
+    elif args.job == "export-feeds":
+        export_feeds(spark, args.tables, args.out)
 
 
 if __name__ == "__main__":

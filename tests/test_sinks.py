@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
-from ridelake import jobs, schemas
+from ridelake import jobs
 from ridelake.plans import distance, spend, trips
 from ridelake.sinks import files, jdbc
 from tests.conftest import as_bag
@@ -84,3 +81,25 @@ def test_preview_prints_bounded(spark, capsys):
     files.preview(spark.range(100), 3)
     out = capsys.readouterr().out
     assert "only showing top 3 rows" in out
+
+
+def test_feed_parse_and_export_jobs(spark, sf0001, scratch):
+    jobs.parse_feeds(spark, sf0001, f"{scratch}/parsed")
+    for name in ("click_feed", "transaction_feed"):
+        valid = spark.read.parquet(f"{scratch}/parsed/{name}/valid").count()
+        bad = spark.read.parquet(f"{scratch}/parsed/{name}/quarantine").count()
+        assert valid + bad == spark.read.parquet(f"{sf0001}/{name}.parquet").count()
+    jobs.export_feeds(spark, sf0001, f"{scratch}/feeds")
+    lines = spark.read.text(f"{scratch}/feeds/clicks").count()
+    assert lines == spark.read.parquet(f"{scratch}/parsed/click_feed/valid").count()
+    msgs = spark.read.parquet(f"{scratch}/feeds/transactions")
+    assert msgs.columns == ["key", "timestamp", "value"]
+    assert msgs.count() == spark.read.parquet(f"{scratch}/parsed/transaction_feed/valid").count()
+
+
+def test_top_boroughs_from_zone_csv(spark, sf0001, scratch):
+    zones_csv = f"{scratch}/zones_csv"
+    spark.read.parquet(f"{sf0001}/taxi_zones.parquet").coalesce(1).write.csv(zones_csv, header=True)
+    jobs.publish_top_boroughs(spark, sf0001, f"{scratch}/out", zones_csv=zones_csv)
+    back = [tuple(r) for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert back == [tuple(r) for r in trips.top_boroughs(spark, sf0001).collect()]

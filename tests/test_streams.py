@@ -144,3 +144,21 @@ def test_long_ride_app_resumes_without_repeats(spark, scratch):
     apps.long_ride_app(spark, f"{src}/*/*.parquet", out, ck, available_now=True).awaitTermination(300)
     alerts = [r["rideId"] for r in spark.read.parquet(out).where("rideId >= 0").collect()]
     assert sorted(alerts) == [2, 3]
+
+
+def test_ride_ingest_restart_neither_loses_nor_doubles(spark, sf0001, scratch):
+    from ridelake.plans.rides import clean_events
+    from ridelake.streaming.catchup import run_ride_ingest
+    events = spark.read.parquet(f"{sf0001}/ride_events.parquet")
+    # Stop at an event-time point and resume with the events after it.
+    event_time = F.when(F.col("isStart"), F.col("startTime")).otherwise(F.col("endTime"))
+    cut = events.select(F.percentile_approx(F.unix_seconds(event_time), 0.5)).first()[0]
+    first = events.where(F.unix_seconds(event_time) < cut)
+    second = events.where(F.unix_seconds(event_time) >= cut)
+    src, out, bad, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/bad", f"{scratch}/ck"
+    first.coalesce(1).write.parquet(f"{src}/batch-000")
+    run_ride_ingest(spark, f"{src}/*/*.parquet", out, bad, ck)
+    second.coalesce(1).write.parquet(f"{src}/batch-001")
+    got = run_ride_ingest(spark, f"{src}/*/*.parquet", out, bad, ck)
+    want = clean_events(events)
+    assert as_bag(got.select(*want.columns).collect()) == as_bag(want.collect())
