@@ -56,31 +56,49 @@ def ends(events: DataFrame) -> DataFrame:
     return events.where(~F.col("isStart")).dropDuplicates(["rideId"])
 
 
-def unfinished_rides(events: DataFrame) -> DataFrame:
-    """Rides with a START and no END within two hours of event time (inclusive).
+def _ends_in_window(events: DataFrame) -> tuple[DataFrame, Column]:
+    """Distinct END times per ride and the condition "END within two hours of the START".
 
-    Defined on event time, so an END that arrives before its START still
-    cancels the alert. Anti-join on the ride id with a time-range condition.
+    Repeated END deliveries collapse before the shuffle (partial
+    aggregation), so a ride delivered many times does not load one join
+    partition.
     """
-    start = starts(events).select("rideId", "startTime", "taxiId", "driverId")
-    # Repeated END deliveries collapse before the shuffle (partial aggregation),
-    # so a ride delivered many times does not load one join partition.
     end = events.where(~F.col("isStart")).select(
         F.col("rideId").alias("_rid"), F.col("endTime").alias("_end")).distinct()
     cond = ((F.col("rideId") == F.col("_rid"))
             & (F.col("_end") >= F.col("startTime"))
             & (F.col("_end") <= F.col("startTime") + F.expr(LONG_RIDE)))
+    return end, cond
+
+
+def unfinished_rides(events: DataFrame) -> DataFrame:
+    """Rides with a START and no END within two hours of event time (inclusive).
+
+    Defined on event time, so an END that arrives before its START still
+    cancels the alert. Anti-join on the ride id with a time-range condition.
+    """
+    start = starts(events).select("rideId", "startTime", "taxiId", "driverId")
+    end, cond = _ends_in_window(events)
     return start.join(end, cond, "left_anti")
 
 
 def alerts_per_driver(events: DataFrame) -> DataFrame:
-    """Per driver with an alert: alerted rides, rides with a START and their share."""
-    alerted = unfinished_rides(events).select("rideId", F.lit(1).alias("_alert"))
+    """Per driver with an alert: alerted rides, rides with a START and their share.
+
+    One left join of STARTs to in-window ENDs flags every ride; the flag is
+    computed on the join's ride-id partitioning, and only per-driver partial
+    counts are shuffled after it.
+    """
+    start = starts(events).select("rideId", "driverId", "startTime")
+    end, cond = _ends_in_window(events)
+    per_ride = (
+        start.join(end, cond, "left")
+        .groupBy("rideId", "driverId")
+        .agg(F.max(F.col("_rid").isNotNull()).alias("_cancelled"))
+    )
     return (
-        starts(events).select("rideId", "driverId")
-        .join(alerted, "rideId", "left")
-        .groupBy("driverId")
-        .agg(F.count(F.col("_alert")).alias("alerts"), F.count(F.lit(1)).alias("rides"))
+        per_ride.groupBy("driverId")
+        .agg(F.count_if(~F.col("_cancelled")).alias("alerts"), F.count(F.lit(1)).alias("rides"))
         .where(F.col("alerts") > 0)
         .select("driverId", "alerts", "rides", (F.col("alerts") / F.col("rides")).alias("share"))
     )
