@@ -148,7 +148,9 @@ def quarantined_events(events: DataFrame) -> DataFrame:
 
 def start_cells(events: DataFrame) -> DataFrame:
     """(rideId, startTime, cell_id) for each ride starting inside the box."""
-    s = starts(events).where(geo.in_box("startLon", "startLat"))
+    # Repeated deliveries are identical, so the box test can run before the
+    # deduplication, where it reaches the Parquet scan.
+    s = starts(events.where(geo.in_box("startLon", "startLat")))
     return s.select("rideId", "startTime", geo.cell_id("startLon", "startLat").alias("cell_id"))
 
 
@@ -180,7 +182,7 @@ def route_traffic(events: DataFrame) -> DataFrame:
     Each finished ride inside the box expands to the cells on its line (at
     most 650 per ride), counted with partial aggregation per cell.
     """
-    rides = inside_city(ends(events))
+    rides = ends(inside_city(events))
     cells = geo.explode_route_cells(
         rides, geo.grid_x("startLon"), geo.grid_y("startLat"),
         geo.grid_x("endLon"), geo.grid_y("endLat"))
@@ -207,13 +209,12 @@ def events_within(events: DataFrame, lon: float = -73.985, lat: float = 40.758,
 
 
 def rides_per_heading(events: DataFrame, compat: bool = False) -> DataFrame:
-    e = ends(events)
     pts = [geo.dbl(c) for c in COORDS]
     no_nan = ~(F.isnan(pts[0]) | F.isnan(pts[1]) | F.isnan(pts[2]) | F.isnan(pts[3]))
     moved = (pts[0] != pts[2]) | (pts[1] != pts[3])
     heading = (geo.heading_degrees_compat if compat else geo.heading_degrees)(*COORDS)
     return (
-        e.where(no_nan & moved)
+        ends(events.where(no_nan & moved))
         .groupBy(heading.alias("heading"))
         .agg(F.count(F.lit(1)).alias("rides"))
     )
