@@ -1,0 +1,20 @@
+"""Partition helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores when its scan yields fewer splits than cores.
+
+    Files with few row groups give few input splits, leaving CPU-heavy
+    per-row work (JSON and text parsing) to one or two tasks. Large inputs
+    already have far more splits than cores, and then nothing changes, so
+    no shuffle is added at scale. The round-robin repartition is
+    deterministic on task retries.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

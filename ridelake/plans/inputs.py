@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake import schemas
+from ridelake.operators.partitioning import spread_over_cores
 from ridelake.session import use_utc
 from ridelake.sources.tables import conform, read_table, read_trips, read_zones, table_path
 
@@ -29,13 +30,16 @@ def ride_fares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def click_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click messages; parsing them is CPU-heavy, so a few-split input is spread over the cores."""
     use_utc(spark)
-    return conform(read_table(spark, base_dir, "click_feed"), schemas.CLICK_MESSAGE)
+    return spread_over_cores(conform(read_table(spark, base_dir, "click_feed"), schemas.CLICK_MESSAGE))
 
 
 def transaction_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payment messages; spread over the cores like the click feed."""
     use_utc(spark)
-    return conform(read_table(spark, base_dir, "transaction_feed"), schemas.TRANSACTION_MESSAGE)
+    return spread_over_cores(
+        conform(read_table(spark, base_dir, "transaction_feed"), schemas.TRANSACTION_MESSAGE))
 
 
 def spend_report(spark: SparkSession, base_dir: str) -> DataFrame:
