@@ -120,6 +120,23 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_week_hours(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups per pickup zone and UTC hour of the week (Monday 00:00 is 0, Sunday 23:00 is 167).
+
+    Trips are counted per (zone id, hour) first, so only those counts meet
+    the zone lookup; zone ids with no zone keep null names.
+    """
+    ts = F.col("tpep_pickup_datetime")
+    hour_of_week = (F.pmod(F.dayofweek(ts) + 5, F.lit(7)) * 24 + F.hour(ts)).cast("int")
+    counts = trips.groupBy(F.col("PULocationID").alias("LocationID"), hour_of_week.alias("hour_of_week")) \
+        .agg(F.count(F.lit(1)).alias("pickups"))
+    dim = broadcast_if_small(zones.select(F.col("LocationID").alias("_zone_id"), "Borough", "Zone"))
+    return (
+        counts.join(dim, F.col("LocationID") == F.col("_zone_id"), "left")
+        .select("LocationID", "Borough", "Zone", "hour_of_week", "pickups")
+    )
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, name, SQL type, row count and null count.
 
@@ -196,6 +213,10 @@ def borough_pair_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return borough_flows(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
 
 
+def zone_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return zone_week_hours(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
+
+
 def trips_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_profile(inputs.trips(spark, base_dir))
 
@@ -261,6 +282,16 @@ LEFT JOIN taxi_zones d ON t.DOLocationID = d.LocationID
 GROUP BY 1, 2
 """
 
+ZONE_WEEK_HOUR_PICKUPS_SQL = """
+SELECT c.LocationID, z.Borough, z.Zone, c.hour_of_week, c.pickups
+FROM (SELECT PULocationID AS LocationID,
+             CAST((isodow(tpep_pickup_datetime AT TIME ZONE 'UTC') - 1) * 24
+                  + hour(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_week,
+             count(*) AS pickups
+      FROM trips GROUP BY 1, 2) c
+LEFT JOIN taxi_zones z ON c.LocationID = z.LocationID
+"""
+
 TRIP_DISTANCE_SUMMARY_SQL = """
 SELECT count(*) AS count, avg(trip_distance) AS mean, stddev_samp(trip_distance) AS stddev,
        min(trip_distance) AS min, max(trip_distance) AS max
