@@ -137,6 +137,32 @@ def zone_week_hours(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def fare_rate_outliers(trips: DataFrame, zones: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Valid trips whose fare per minute is more than ``threshold`` standard
+    deviations from the mean of their pickup borough and UTC hour of day.
+
+    Group statistics aggregate partially and have one row per (borough,
+    hour); they are broadcast back to the trips after a row-count check
+    (otherwise joined by shuffle with adaptive skew splitting). Groups with
+    fewer than two trips or no spread flag nothing.
+    """
+    valid = valid_trip_filter(trips.select(
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "trip_distance", "total_amount"))
+    rated = with_borough(valid, zones, "pickup", "inner").select(
+        "tpep_pickup_datetime", "PULocationID", "Borough",
+        hour_of_day("tpep_pickup_datetime").alias("dayHour"), "trip_distance", "duration_min",
+        "total_amount", (F.col("total_amount") / F.col("duration_min")).alias("fare_per_minute"))
+    stats = rated.groupBy("Borough", "dayHour").agg(
+        F.avg("fare_per_minute").alias("_mean"), F.stddev_samp("fare_per_minute").alias("_sd"))
+    z = (F.col("fare_per_minute") - F.col("_mean")) / F.col("_sd")
+    return (
+        rated.join(broadcast_if_small(stats, 100_000), ["Borough", "dayHour"])
+        .where((F.col("_sd") > 0) & (F.abs(z) > F.lit(threshold)))
+        .select("tpep_pickup_datetime", "PULocationID", "Borough", "dayHour", "trip_distance",
+                "duration_min", "total_amount", "fare_per_minute", z.alias("z_score"))
+    )
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, name, SQL type, row count and null count.
 
@@ -217,6 +243,10 @@ def zone_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     return zone_week_hours(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
 
 
+def trip_fare_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return fare_rate_outliers(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
+
+
 def trips_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_profile(inputs.trips(spark, base_dir))
 
@@ -318,3 +348,17 @@ WHERE trip_distance > 0 AND duration_min > 0
 TRIPS_WITH_PICKUP_DATE_SQL = """
 SELECT *, CAST(tpep_pickup_datetime AT TIME ZONE 'UTC' AS DATE) AS pickup_date FROM trips
 """
+
+FARE_RATE_OUTLIERS_SQL = f"""
+WITH v AS ({VALID_TRIPS_SQL}),
+r AS (
+  SELECT v.tpep_pickup_datetime, v.PULocationID, z.Borough,
+         CAST(hour(v.tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS dayHour,
+         v.trip_distance, v.duration_min, v.total_amount, v.total_amount / v.duration_min AS fare_per_minute
+  FROM v JOIN taxi_zones z ON v.PULocationID = z.LocationID),
+s AS (SELECT Borough, dayHour, avg(fare_per_minute) AS m, stddev_samp(fare_per_minute) AS sd
+      FROM r GROUP BY 1, 2)
+SELECT r.*, (r.fare_per_minute - s.m) / s.sd AS z_score
+FROM r JOIN s ON r.Borough = s.Borough AND r.dayHour = s.dayHour
+WHERE s.sd > 0 AND abs((r.fare_per_minute - s.m) / s.sd) > 3.0
+"""
