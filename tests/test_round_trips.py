@@ -101,3 +101,17 @@ def test_trip_profile_counts(spark, sf0001):
         nulls = con.execute(f'SELECT count(*) FROM trips WHERE "{r["column_name"]}" IS NULL').fetchone()[0]
         assert (r["row_count"], r["null_count"]) == (n, nulls)
     assert {r["data_type"] for r in profile} <= {"int", "timestamp", "double", "string"}
+
+
+def test_exported_floats_are_shortest_forms(spark, sf0001):
+    """Every stored float prints as the shortest decimal that reads back to it."""
+    for table, cols in (("ride_events", ["startLon", "startLat", "endLon", "endLat"]),
+                        ("ride_fares", ["tip", "tolls", "totalFare"])):
+        df = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        for c in cols:
+            for r in df.select(F.col(c).alias("v"), F.col(c).cast("string").alias("s")).distinct().collect():
+                if r["v"] is None or r["v"] != r["v"]:
+                    continue
+                want = np.format_float_positional(np.float32(r["v"]), unique=True, trim="0")
+                want = want + "0" if want.endswith(".") else want
+                assert r["s"] == want, (table, c, r["s"], want)
