@@ -162,3 +162,17 @@ def test_ride_ingest_restart_neither_loses_nor_doubles(spark, sf0001, scratch):
     got = run_ride_ingest(spark, f"{src}/*/*.parquet", out, bad, ck)
     want = clean_events(events)
     assert as_bag(got.select(*want.columns).collect()) == as_bag(want.collect())
+
+
+def test_hourly_fare_app_resumes_without_doubling(spark, scratch):
+    from ridelake.plans.fares import hourly_fares
+    from ridelake.streaming import apps
+    src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    rows = [fare(i, i % 4, T0 + dt.timedelta(minutes=11 * i), 2.5 + i) for i in range(40)]
+    put(spark, src, 0, rows[:25], schemas.FARE)
+    apps.hourly_fare_app(spark, f"{src}/*/*.parquet", out, ck, available_now=True).awaitTermination(300)
+    put(spark, src, 1, rows[25:] + [fare(-1, -1, FAR, 0.0)], schemas.FARE)
+    apps.hourly_fare_app(spark, f"{src}/*/*.parquet", out, ck, available_now=True).awaitTermination(300)
+    got = spark.read.parquet(out).where("driverId >= 0")
+    want = hourly_fares(spark.createDataFrame(rows, schemas.FARE))
+    assert as_bag(got.collect()) == as_bag(want.select(*got.columns).collect())
