@@ -163,6 +163,28 @@ def fare_rate_outliers(trips: DataFrame, zones: DataFrame, threshold: float = 3.
     )
 
 
+def tip_rates(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Tips as a share of fares per payment type and pickup borough.
+
+    Only trips with a positive fare count. Money is summed as decimals, so
+    the rate (tips / fares, half up to 4 places) does not depend on order;
+    unmatched pickup zones form a null borough.
+    """
+    paid = trips.where(F.col("fare_amount") > 0).select(
+        "payment_type", "PULocationID",
+        F.col("tip_amount").cast("decimal(12,2)").alias("_tip"),
+        F.col("fare_amount").cast("decimal(12,2)").alias("_fare"))
+    totals = (
+        with_borough(paid, zones, "pickup", "left")
+        .groupBy("payment_type", "Borough")
+        .agg(F.count(F.lit(1)).alias("trips"),
+             F.sum("_tip").cast("decimal(20,2)").alias("tip_total"),
+             F.sum("_fare").cast("decimal(20,2)").alias("fare_total"))
+    )
+    return totals.withColumn(
+        "tip_rate", F.round(F.col("tip_total") / F.col("fare_total"), 4).cast("double"))
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, name, SQL type, row count and null count.
 
@@ -247,6 +269,10 @@ def trip_fare_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return fare_rate_outliers(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
 
 
+def tip_rate_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
+    return tip_rates(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
+
+
 def trips_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_profile(inputs.trips(spark, base_dir))
 
@@ -362,3 +388,14 @@ SELECT r.*, (r.fare_per_minute - s.m) / s.sd AS z_score
 FROM r JOIN s ON r.Borough = s.Borough AND r.dayHour = s.dayHour
 WHERE s.sd > 0 AND abs((r.fare_per_minute - s.m) / s.sd) > 3.0
 """
+
+TIP_RATES_SQL = """
+SELECT t.payment_type, z.Borough AS Borough, count(*) AS trips,
+       CAST(sum(CAST(t.tip_amount AS DECIMAL(12, 2))) AS DECIMAL(20, 2)) AS tip_total,
+       CAST(sum(CAST(t.fare_amount AS DECIMAL(12, 2))) AS DECIMAL(20, 2)) AS fare_total,
+       CAST(round(CAST(sum(CAST(t.tip_amount AS DECIMAL(12, 2))) AS DECIMAL(38, 12))
+                  / CAST(sum(CAST(t.fare_amount AS DECIMAL(12, 2))) AS DECIMAL(38, 12)), 4) AS DOUBLE) AS tip_rate
+FROM trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+WHERE t.fare_amount > 0
+GROUP BY 1, 2
+"""

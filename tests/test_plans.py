@@ -11,7 +11,8 @@ BATCH_JOBS = [
     trips.top_boroughs, trips.pickups_by_hour, trips.pickups_by_hour_local, trips.top_hours,
     trips.borough_distance_stats, trips.distance_summary, trips.borough_hour_pickups,
     trips.trips_profile, trips.valid_trips, trips.trips_load, trips.borough_pair_flows,
-    trips.zone_hour_heatmap, trips.trip_fare_outliers, zones.zones_per_borough,
+    trips.zone_hour_heatmap, trips.trip_fare_outliers,
+    trips.tip_rate_by_payment, zones.zones_per_borough,
     zones.zones_per_borough_text, distance.distance_percent_rank, distance.distance_buckets,
     distance.distance_mart, distance.distance_mart_approx, distance.borough_medians,
     rides.geofence_rides_batch, rides.long_ride_alerts_batch, rides.long_ride_alerts_by_driver,

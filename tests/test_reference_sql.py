@@ -24,6 +24,7 @@ CASES = [
     (trips.borough_pair_flows, trips.BOROUGH_PAIR_FLOWS_SQL),
     (trips.zone_hour_heatmap, trips.ZONE_WEEK_HOUR_PICKUPS_SQL),
     (trips.trip_fare_outliers, trips.FARE_RATE_OUTLIERS_SQL),
+    (trips.tip_rate_by_payment, trips.TIP_RATES_SQL),
     (zones.zones_per_borough, zones.UPPERCASE_ZONES_PER_BOROUGH_SQL),
     (zones.zones_per_borough_text, zones.UPPERCASE_ZONE_LINES_PER_BOROUGH_SQL),
     (distance.distance_percent_rank, distance.DISTANCE_PERCENT_RANK_SQL),
