@@ -185,6 +185,38 @@ def tip_rates(trips: DataFrame, zones: DataFrame) -> DataFrame:
         "tip_rate", F.round(F.col("tip_total") / F.col("fare_total"), 4).cast("double"))
 
 
+def airport_share(trips: DataFrame, zones: DataFrame, service_zone: str = "AIRPORTS") -> DataFrame:
+    """Per UTC pickup date: trips, airport trips (pickup or drop-off zone in
+    ``service_zone``), their share, mean distance and total amount.
+
+    The airport zones are a size-checked broadcast side, looked up once for
+    the pickup and once for the drop-off end of each trip.
+    """
+    airports = broadcast_if_small(
+        zones.where(F.col("service_zone") == service_zone).select(F.col("LocationID").alias("_aid")))
+    pu = airports.select(F.col("_aid").alias("_pu_airport"))
+    do = airports.select(F.col("_aid").alias("_do_airport"))
+    flagged = (
+        trips.select("tpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance", "total_amount")
+        .join(pu, F.col("PULocationID") == F.col("_pu_airport"), "left")
+        .join(do, F.col("DOLocationID") == F.col("_do_airport"), "left")
+        .withColumn("_airport", F.col("_pu_airport").isNotNull() | F.col("_do_airport").isNotNull())
+    )
+    at_airport = F.col("_airport")
+    return (
+        flagged.groupBy(F.to_date("tpep_pickup_datetime").alias("day"))
+        .agg(F.count(F.lit(1)).alias("trips"),
+             F.count_if(at_airport).alias("airport_trips"),
+             F.round(F.avg(F.when(at_airport, F.col("trip_distance").cast("decimal(30,8)"))), 2)
+             .cast("double").alias("airport_mean_distance"),
+             F.sum(F.when(at_airport, F.col("total_amount").cast("decimal(12,2)")))
+             .cast("decimal(20,2)").alias("airport_total_amount"))
+        .withColumn("airport_share", F.round(F.col("airport_trips") / F.col("trips"), 4))
+        .select("day", "trips", "airport_trips", "airport_share", "airport_mean_distance",
+                "airport_total_amount")
+    )
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, name, SQL type, row count and null count.
 
@@ -273,6 +305,10 @@ def tip_rate_by_payment(spark: SparkSession, base_dir: str) -> DataFrame:
     return tip_rates(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
 
 
+def airport_trip_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    return airport_share(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
+
+
 def trips_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_profile(inputs.trips(spark, base_dir))
 
@@ -399,3 +435,18 @@ FROM trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
 WHERE t.fare_amount > 0
 GROUP BY 1, 2
 """
+
+AIRPORT_SHARE_SQL = """
+WITH a AS (SELECT LocationID FROM taxi_zones WHERE service_zone = 'AIRPORTS'),
+f AS (
+  SELECT CAST(t.tpep_pickup_datetime AT TIME ZONE 'UTC' AS DATE) AS day, t.trip_distance, t.total_amount,
+         (p.LocationID IS NOT NULL OR d.LocationID IS NOT NULL) AS airport
+  FROM trips t LEFT JOIN a p ON t.PULocationID = p.LocationID LEFT JOIN a d ON t.DOLocationID = d.LocationID)
+SELECT day, count(*) AS trips, count(*) FILTER (WHERE airport) AS airport_trips,
+       CAST(round(CAST(count(*) FILTER (WHERE airport) AS DECIMAL(38, 12)) / count(*), 4) AS DOUBLE) AS airport_share,
+       CAST(round(avg(CAST(trip_distance AS DECIMAL(30, 8))) FILTER (WHERE airport), 2) AS DOUBLE)
+           AS airport_mean_distance,
+       CAST(sum(CAST(total_amount AS DECIMAL(12, 2))) FILTER (WHERE airport) AS DECIMAL(20, 2))
+           AS airport_total_amount
+FROM f GROUP BY day
+"""
