@@ -217,6 +217,31 @@ def airport_share(trips: DataFrame, zones: DataFrame, service_zone: str = "AIRPO
     )
 
 
+# Payment type code of a disputed trip.
+DISPUTE = 4
+
+
+def dispute_trends(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per UTC pickup date and pickup borough: disputed trips (payment type 4)
+    and refunds (negative total amount), with the refunded amount.
+
+    Only flagged trips reach the zone lookup and the aggregation; unmatched
+    pickup zones form a null borough.
+    """
+    flagged = trips.where((F.col("payment_type") == DISPUTE) | (F.col("total_amount") < 0)).select(
+        "tpep_pickup_datetime", "PULocationID", "payment_type", "total_amount")
+    refund = F.col("total_amount") < 0
+    return (
+        with_borough(flagged, zones, "pickup", "left")
+        .groupBy(F.to_date("tpep_pickup_datetime").alias("day"), "Borough")
+        .agg(F.count(F.lit(1)).alias("flagged_trips"),
+             F.count_if(F.col("payment_type") == DISPUTE).alias("disputes"),
+             F.count_if(refund).alias("refunds"),
+             F.coalesce(F.sum(F.when(refund, F.col("total_amount").cast("decimal(12,2)"))),
+                        F.lit(0).cast("decimal(20,2)")).cast("decimal(20,2)").alias("refund_amount"))
+    )
+
+
 def table_profile(df: DataFrame) -> DataFrame:
     """One row per column: position, name, SQL type, row count and null count.
 
@@ -309,6 +334,10 @@ def airport_trip_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return airport_share(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
 
 
+def payment_dispute_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dispute_trends(inputs.trips(spark, base_dir), inputs.zones(spark, base_dir))
+
+
 def trips_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_profile(inputs.trips(spark, base_dir))
 
@@ -450,3 +479,15 @@ SELECT day, count(*) AS trips, count(*) FILTER (WHERE airport) AS airport_trips,
            AS airport_total_amount
 FROM f GROUP BY day
 """
+
+DISPUTE_TRENDS_SQL = """
+SELECT CAST(t.tpep_pickup_datetime AT TIME ZONE 'UTC' AS DATE) AS day, z.Borough AS Borough,
+       count(*) AS flagged_trips,
+       count(*) FILTER (WHERE t.payment_type = 4) AS disputes,
+       count(*) FILTER (WHERE t.total_amount < 0) AS refunds,
+       CAST(coalesce(sum(CAST(t.total_amount AS DECIMAL(12, 2))) FILTER (WHERE t.total_amount < 0), 0)
+            AS DECIMAL(20, 2)) AS refund_amount
+FROM trips t LEFT JOIN taxi_zones z ON t.PULocationID = z.LocationID
+WHERE t.payment_type = 4 OR t.total_amount < 0
+GROUP BY 1, 2
+"""

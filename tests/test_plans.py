@@ -12,7 +12,8 @@ BATCH_JOBS = [
     trips.borough_distance_stats, trips.distance_summary, trips.borough_hour_pickups,
     trips.trips_profile, trips.valid_trips, trips.trips_load, trips.borough_pair_flows,
     trips.zone_hour_heatmap, trips.trip_fare_outliers,
-    trips.tip_rate_by_payment, trips.airport_trip_share, zones.zones_per_borough,
+    trips.tip_rate_by_payment, trips.airport_trip_share, trips.payment_dispute_trends,
+    zones.zones_per_borough,
     zones.zones_per_borough_text, distance.distance_percent_rank, distance.distance_buckets,
     distance.distance_mart, distance.distance_mart_approx, distance.borough_medians,
     rides.geofence_rides_batch, rides.long_ride_alerts_batch, rides.long_ride_alerts_by_driver,

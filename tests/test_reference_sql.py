@@ -26,6 +26,7 @@ CASES = [
     (trips.trip_fare_outliers, trips.FARE_RATE_OUTLIERS_SQL),
     (trips.tip_rate_by_payment, trips.TIP_RATES_SQL),
     (trips.airport_trip_share, trips.AIRPORT_SHARE_SQL),
+    (trips.payment_dispute_trends, trips.DISPUTE_TRENDS_SQL),
     (zones.zones_per_borough, zones.UPPERCASE_ZONES_PER_BOROUGH_SQL),
     (zones.zones_per_borough_text, zones.UPPERCASE_ZONE_LINES_PER_BOROUGH_SQL),
     (distance.distance_percent_rank, distance.DISTANCE_PERCENT_RANK_SQL),
