@@ -369,3 +369,21 @@ def test_spend_bucket_size_is_a_parameter(spark):
     assert hourly == {(dt.datetime(2025, 3, 1, 13, 0), 17)}
     halves = {(r["log_ts"], r["amount"]) for r in spend.hourly_spend(txns, "30 minutes").collect()}
     assert halves == {(dt.datetime(2025, 3, 1, 13, 0), 10), (dt.datetime(2025, 3, 1, 13, 30), 7)}
+
+
+def test_added_trip_reports_on_hand_built_rows(spark):
+    monday = dt.datetime(2025, 3, 3, 0, 30)   # a Monday
+    sunday = dt.datetime(2025, 3, 9, 23, 10)  # a Sunday
+    later = dt.timedelta(minutes=10)
+    rows = [(1, monday, monday + later, 1, 2.0, 1, "N", 1, 2, 4, 10.0, 0.0, 0.5, 0.0, 0.0, 0.3, 10.8),
+            (1, sunday, sunday + later, 1, 3.0, 1, "N", 2, 1, 1, -5.0, 0.0, 0.5, 1.0, 0.0, 0.3, -3.2),
+            (1, sunday, sunday + later, 1, 1.0, 1, "N", 9, 9, 2, 8.0, 0.0, 0.5, 2.0, 0.0, 0.3, 10.8)]
+    t = spark.createDataFrame(rows, schemas.TRIP)
+    z = zone_rows(spark, [(1, "A", "Airport", "AIRPORTS"), (2, "B", "Town", "BORO")])
+    hours = sorted((r["LocationID"], r["hour_of_week"]) for r in trips.zone_week_hours(t, z).collect())
+    assert hours == [(1, 0), (2, 167), (9, 167)]
+    disputes = {(r["day"], r["Borough"]): (r["disputes"], r["refunds"], str(r["refund_amount"]))
+                for r in trips.dispute_trends(t, z).collect()}
+    assert disputes == {(monday.date(), "A"): (1, 0, "0.00"), (sunday.date(), "B"): (0, 1, "-3.20")}
+    share = {r["day"]: (r["trips"], r["airport_trips"], r["airport_share"]) for r in trips.airport_share(t, z).collect()}
+    assert share == {monday.date(): (1, 1, 1.0), sunday.date(): (2, 1, 0.5)}
