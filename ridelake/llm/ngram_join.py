@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
-from ridelake.llm.storage import stored
+from ridelake.llm.storage import rows_with, stored
 from ridelake.llm.text import LOWER, Hasher, mix, pieces, shingles, words
 from ridelake.sources.tables import read_table
 
@@ -25,8 +25,6 @@ from ridelake.sources.tables import read_table
 COUNTERS, SLICES = 1 << 20, 256
 #: Classes by hash in which the shingles of a set are counted.
 CLASSES = 32
-#: Hash values that stand for document ids in the check before the texts are shuffled.
-ID_MARKS = 1 << 19
 
 
 def _shingle_runs(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -158,8 +156,6 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
         .where(_enough("aggregate(zip_with(c_a, c_b, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)", "n_a", "n_b", percent))
         .select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    mark = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MARKS))
-    marks = wanted.select(mark.alias("mark")).distinct()  # at most ID_MARKS rows, whatever the input
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,8 +164,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(own)), pa.array(own, pa.list_(pa.int64()))], ["id", "own"])
 
-    own = docs.withColumn("mark", mark).join(F.broadcast(marks), "mark", "left_semi").drop("mark") \
-        .join(wanted, "doc_id", "left_semi").mapInArrow(whole_sets, "id long, own array<long>")
+    own = rows_with(docs, wanted).mapInArrow(whole_sets, "id long, own array<long>")
     common = F.size(F.array_intersect("own_a", "own_b"))
     return (pairs.join(own.select(F.col("id").alias("a"), F.col("own").alias("own_a")), "a")
             .join(own.select(F.col("id").alias("b"), F.col("own").alias("own_b")), "b")

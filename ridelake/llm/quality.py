@@ -101,33 +101,52 @@ def held_out(doc_id: F.Column) -> F.Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", rows: int = TRAINING_ROWS) -> DataFrame:
+def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", rows: int = TRAINING_ROWS) -> FactorisationMachine:
+    """Learn from the texts of at most ``rows`` labelled documents, none of them held out.
+
+    ``labels`` has ``doc_id`` and 0 or 1 in ``label_col``. Labels that are
+    null, or without a document, are left out; without any labels, all scores
+    are one half.
+    """
+    return train(*training_sample(docs, labels.where(~held_out(F.col("doc_id"))), label_col, rows))
+
+
+def _scores(model: FactorisationMachine, texts: pa.Array) -> np.ndarray:
+    odds = [model.scores(*vectors(describe(data, offsets), model.edges)) for _, data, offsets in pieces(texts)]
+    return 1 / (1 + np.exp(-np.clip(np.concatenate(odds), -30, 30))) if odds else np.zeros(0)
+
+
+def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """Score every text from 0 to 1: how likely its label is 1.
 
-    ``labels`` has ``doc_id`` and 0 or 1 in ``label_col``. The model learns
-    from at most ``rows`` of them, none held out (see ``held_out``), and sees
-    only the text: its words, its size and its structure. Returns ``doc_id``,
-    ``held_out`` and ``score``. A null or empty text gets the score that its
-    size and structure give. Labels that are null, or without a document, are
-    left out; without any labels, all scores are one half.
+    The model sees only the text: its words, its size and its structure.
+    Returns ``doc_id``, ``held_out`` and ``score`` for every row. A null or
+    empty text gets the score that its size and structure give.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    labels = labels.where(~held_out(F.col("doc_id")))
-    model = docs.sparkSession.sparkContext.broadcast(train(*training_sample(docs, labels, label_col, rows)))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, offsets in pieces(batch.column(1)):
-                odds = model.value.scores(*vectors(describe(data, offsets), model.value.edges))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(odds)), pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(_scores(shared.value, batch.column(1)))], ["doc_id", "score"])
 
-    return docs.mapInArrow(score, "doc_id long, score double").select(
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(score, "doc_id long, score double").select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score")
 
 
+def good_documents(docs: DataFrame, model: FactorisationMachine, least: float = 0.3) -> DataFrame:
+    """The rows whose text scores at least ``least``, with all their columns and without a shuffle."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(shared.value, batch.column("text")) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of all documents; those with a score of 0.3 or more count as good."""
-    return score_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")).withColumn(
-        "predicted", (F.col("score") >= 0.3).cast("int"))
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_quality(docs, read_table(spark, sf_dir, "labels"))
+    return score_quality(docs, model).withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
