@@ -20,9 +20,9 @@ from ridelake.llm.storage import rows_with, stored
 from ridelake.llm.text import LOWER, Hasher, mix, pieces, shingles, words
 from ridelake.sources.tables import read_table
 
-#: Counters of shingle frequency, and the rows that carry them. Their number bounds what is
-#: broadcast. Shingles that share a counter look more frequent, which changes no result.
-COUNTERS, SLICES = 1 << 20, 256
+#: Occurrences from which a shingle counts as frequent, and the most frequent shingles that are
+#: ordered by their number; the latter bounds what is broadcast. Neither changes any result.
+FREQUENT, MOST_FREQUENT = 8, 1 << 20
 #: Classes by hash in which the shingles of a set are counted.
 CLASSES = 32
 
@@ -36,58 +36,70 @@ def _shingle_runs(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.n
         yield first, hashes, np.searchsorted(text, np.arange(len(offsets)))
 
 
-def shingle_frequencies(docs: DataFrame, width: int) -> np.ndarray:
-    """Occurrences of all shingles of all texts, in a fixed number of counters."""
+def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of all texts, sorted, and the logarithm of their number.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+    Shingles travel as packed 32-bit marks, dealt out by the other half of
+    their hash, so that all of them can be counted at little cost.
+    """
+    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, hashes, _ in _shingle_runs(batch, width):
-                total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        if total.any():
-            yield pack(dict(enumerate(total.reshape(SLICES, -1))))
+                part = (hashes >> np.uint64(32)) % np.uint64(parts)
+                both = np.sort(part << np.uint64(32) | hashes & np.uint64(2**32 - 1))
+                at = np.searchsorted(both, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
+                marks = both.astype("<u4")
+                there = np.flatnonzero(np.diff(at))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(there), pa.array([marks[at[k]:at[k + 1]].tobytes() for k in there], pa.binary())], ["part", "marks"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            for k, part in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[k] = total.get(k, 0) + np.frombuffer(part.as_buffer(), np.uint32)
-        if total:
-            yield pack(total)
-
-    def pack(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        most = 2**32 - 1
-        return pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(
-            [np.minimum(p, most).astype(np.uint32).tobytes() for p in parts.values()])], ["slice", "counts"])
-
-    schema = "slice int, counts binary"
-    rows = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).collect()
-    total = np.zeros((SLICES, COUNTERS // SLICES), np.uint32)
-    for row in rows:
-        total[row["slice"]] = np.frombuffer(row["counts"], np.uint32)
-    return total.ravel()
+            for k, marks in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held.setdefault(k, []).append(np.frombuffer(marks.as_py(), "<u4"))
+        for k in list(held):
+            marks, times = np.unique(np.concatenate(held.pop(k)), return_counts=True)
+            often = times >= FREQUENT
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((k << 32) + marks[often].astype(np.int64)), pa.array(np.log2(times[often]).astype(np.int32))], ["mark", "size"])
+
+    counted = stored(docs.select("text").mapInArrow(pack, "part long, marks binary").repartition("part")
+                     .mapInArrow(count, "mark long, size int"), "frequent-shingles")
+    total, least = 0, 63
+    for size, n in sorted(((r["size"], r["count"]) for r in counted.groupBy("size").count().collect()), reverse=True):
+        total += n
+        if total > MOST_FREQUENT:
+            break
+        least = size
+    found = counted.where(F.col("size") >= least).toArrow().sort_by("mark")
+    return np.append(found.column("mark").to_numpy(), 2**63 - 1), np.append(found.column("size").to_numpy(), 0).astype(np.uint64)
+
+
+def _rare_first(hashes: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], parts: int) -> np.ndarray:
+    """Values that sort shingles by frequency and then by hash, alike in all documents."""
+    mark = ((hashes >> np.uint64(32)) % np.uint64(parts) << np.uint64(32) | hashes & np.uint64(2**32 - 1)).view(np.int64)
+    at = np.searchsorted(frequent[0], mark)
+    size = np.where(frequent[0][at] == mark, frequent[1][at], np.uint64(0))
+    return size << np.uint64(58) | hashes >> np.uint64(6)
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per document: size and signature of its set, its rarest shingles and its class counts."""
-    frequency = shingle_frequencies(docs, width)
-    rarity = docs.sparkSession.sparkContext.broadcast(
-        np.ceil(np.log2(frequency.astype(np.float64) + 1)).astype(np.uint8))
+    parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, width))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, bounds in _shingle_runs(batch, width):
-                sizes, marks, rare, classes = [], [], [], []
-                for a, b in zip(bounds[:-1], bounds[1:]):
-                    own = np.unique(hashes[a:b])
-                    n = len(own)
-                    rank = rarity.value[(own % np.uint64(COUNTERS)).astype(np.int64)].astype(np.uint64)
-                    order = np.sort(rank << np.uint64(58) | own >> np.uint64(6))
-                    sizes.append(n)
-                    marks.append((int(mix(own).sum()), int(mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum())))
-                    rare.append(order[:n - (percent * n + 99) // 100 + 1 if n else 0].view(np.int64))
-                    classes.append(np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=CLASSES))
-                marks = np.array(marks, np.uint64).view(np.int64)
+                sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                sizes = np.array([len(own) for own in sets])
+                ranks = np.split(_rare_first(np.concatenate(sets), frequent.value, parts), np.cumsum(sizes)[:-1])
+                rare = [np.sort(r)[:n - (percent * n + 99) // 100 + 1 if n else 0].view(np.int64) for r, n in zip(ranks, sizes)]
+                marks = np.array([(mix(own).sum(), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()) for own in sets], np.uint64).view(np.int64)
+                classes = [np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=CLASSES) for own in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes, pa.int64()),
                      pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(rare, pa.list_(pa.int64())),
@@ -172,6 +184,15 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
             .where(_enough("common", "size(own_a)", "size(own_b)", percent)).select("a", "b"))
 
 
+def _mixed(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """Postings of the shingles that documents of several groups have, with the main group of each shingle."""
+    placed = shared.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .withColumn("component", F.coalesce("component", "doc_id"))
+    counts = placed.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+    mains = counts.groupBy("shingle").agg(F.count("*").alias("groups"), F.max_by("component", "members").alias("main"))
+    return placed.join(mains.where("groups > 1").select("shingle", "main"), "shingle")
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by near copies of one another.
@@ -184,9 +205,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
     be reached by links, for every row.
 
     Equal sets are compared as one. Inside a large group of near copies, all
-    are first compared with a few hubs; only documents that are still in
-    different groups are then compared with one another, so that no link
-    between groups is lost and a group of copies costs no square of its size.
+    are first compared with a few hubs, and with others as long as that finds
+    many links; only documents that are still in different groups are then
+    compared with one another, so that no link between groups is lost and a
+    group of copies costs no square of its size.
 
     A null or empty text has no shingle and links with nothing. Rows with one
     id count as one document that has the links of each. A row without an id
@@ -206,12 +228,21 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
     links = stored(_verified(hubs, docs, sizes, width, percent), "hub-links")
     groups = connected_components(links)
 
-    placed = shared.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .withColumn("component", F.coalesce("component", "doc_id"))
-    per_group = placed.groupBy("shingle", "component").agg(F.count("*").alias("members"))
-    mixed = per_group.groupBy("shingle").agg(F.count("*").alias("groups"), F.max_by("component", "members").alias("main")) \
-        .where("groups > 1").select("shingle", "main")
-    placed = stored(placed.join(mixed, "shingle"), "mixed-shingles")
+    seed, found, tried = 0, 1, 1
+    while True:
+        mixed = stored(_mixed(shared, groups), "mixed-shingles")
+        if 10 * found <= tried:  # what is left is for the comparison of groups
+            break
+        hub = mixed.where("component = main").groupBy("shingle").agg(
+            F.min_by("doc_id", F.xxhash64("doc_id", "shingle", F.lit(seed))).alias("hub"))
+        tries = stored(mixed.where("component != main").join(hub, "shingle").select(
+            F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct(), "hub-pairs")
+        more = stored(_verified(tries, docs, sizes, width, percent), "hub-links")
+        seed, found, tried = seed + 1, more.count(), tries.count()
+        if found:
+            groups = connected_components(groups.toDF("a", "b").union(more))
+
+    placed = mixed
     rest = F.expr("1 + least(x.place, y.place) + least(x.n - x.place, y.n - y.place) - 1")
     pairs = (placed.where("component != main").alias("x").join(
         placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & F.expr(
@@ -228,7 +259,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
         .select("a", "b"))
     more = stored(_verified(pairs, docs, sizes, width, percent), "cross-links")
     if not more.isEmpty():
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+        groups = connected_components(groups.toDF("a", "b").union(more))
     firsts = firsts.join(groups.withColumnRenamed("node", "first"), "first", "left") \
         .select(*(F.col(c).alias(f"own_{c}") for c in equal), F.coalesce("component", "first").alias("component_id"))
     return sets.select("doc_id", *equal).join(
