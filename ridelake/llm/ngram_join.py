@@ -159,13 +159,18 @@ def _enough(overlap: str, a: str, b: str, percent: int) -> F.Column:
     return F.expr(f"{100 + percent} * ({overlap}) >= {percent} * ({a} + {b})")
 
 
+def _common_by_class(a: str, b: str) -> str:
+    """Most shingles that two sets can have in common, by their class counts."""
+    return f"aggregate(zip_with({a}, {b}, (p, q) -> least(p, q)), 0L, (s, p) -> s + p)"
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared once each on whole sets."""
     pairs = stored(
         pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("classes").alias("c_a")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("classes").alias("c_b")), "b")
         .where(_same_size("n_a", "n_b", percent))
-        .where(_enough("aggregate(zip_with(c_a, c_b, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)", "n_a", "n_b", percent))
+        .where(_enough(_common_by_class("c_a", "c_b"), "n_a", "n_b", percent))
         .select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
@@ -242,13 +247,14 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
         if found:
             groups = connected_components(groups.toDF("a", "b").union(more))
 
-    placed = mixed
+    placed = mixed.join(sizes.select("doc_id", "classes"), "doc_id")
     rest = F.expr("1 + least(x.place, y.place) + least(x.n - x.place, y.n - y.place) - 1")
     pairs = (placed.where("component != main").alias("x").join(
         placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & F.expr(
             "x.component != y.component and (y.component = y.main or x.doc_id < y.doc_id)")
         & _same_size("x.n", "y.n", percent)
-        & (F.lit(100 + percent) * rest >= F.lit(percent) * F.expr("x.n + y.n")))
+        & (F.lit(100 + percent) * rest >= F.lit(percent) * F.expr("x.n + y.n"))
+        & _enough(_common_by_class("x.classes", "y.classes"), "x.n", "y.n", percent))
         .select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b"),
                 F.expr("if(x.doc_id < y.doc_id, x.place, y.place)").alias("place_a"),
                 F.expr("if(x.doc_id < y.doc_id, y.place, x.place)").alias("place_b"),
