@@ -62,19 +62,29 @@ def repeated_starts(data: np.ndarray, least: int) -> np.ndarray:
 
 
 def _suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
-    """Positions sorted by at least ``depth`` bytes from there on, as if the data were a ring."""
+    """Positions sorted by at least ``depth`` bytes from there on, as if the data were a ring.
+
+    Each round doubles the bytes compared, and sorts only positions that are still equal to others.
+    """
     n, width = len(data), 8
     key = data.astype(np.uint64)
     for k in (1, 2, 4):
         key = key << np.uint64(8 * k) | np.roll(key, -k)
+    order, rank, equal = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.arange(n)
+    places = np.arange(n)
     while True:
-        order = np.argsort(key)
-        new = np.diff(key[order], prepend=key[order[:1]]) != 0
-        if width >= depth or new.sum() == n - 1:
+        sort = np.argsort(key)
+        places, key = places[sort], key[sort]
+        order[equal] = places
+        new = np.append(True, key[1:] != key[:-1])
+        rank[places] = equal[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+        more = ~(new & np.append(new[1:], True))
+        equal, places = equal[more], places[more]
+        if width >= depth or not len(equal):
             return order
-        rank = np.empty(n, np.uint64)
-        rank[order] = np.cumsum(new)
-        key = rank << np.uint64(32) | np.roll(rank, -width)
+        after = places + width
+        after[after >= n] %= n
+        key = rank[places] << np.uint64(32) | rank[after]
         width *= 2
 
 
