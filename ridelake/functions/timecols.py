@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 CLICK_TIME_PATTERN = "dd-MM-yyyy hh:mm:ss:SSS"
 CLICK_TIME_REGEX = r"^[0-9]{2}-[0-9]{2}-[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9]:[0-9]{3}$"
 TRANSACTION_TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
-TRANSACTION_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TRANSACTION_TIME_REGEX = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def col_(c) -> Column:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions.timecols import duration_minutes, hour_of_day
-from ridelake.operators.joins import broadcast_if_small
 from ridelake.plans import inputs
+from ridelake.sources.tables import read_table
 
 ZONE_KEYS = {"dropoff": "DOLocationID", "pickup": "PULocationID"}
 
@@ -30,7 +30,7 @@ def with_borough(trips: DataFrame, zones: DataFrame, zone_side: str = "dropoff",
                  how: str = "left") -> DataFrame:
     """Attach the Borough of the trip's drop-off (default) or pickup zone."""
     key = ZONE_KEYS[zone_side]
-    dim = broadcast_if_small(zones.select(F.col("LocationID").alias("_zone_id"), "Borough"))
+    dim = zones.select(F.col("LocationID").alias("_zone_id"), "Borough")
     return trips.join(dim, F.col(key) == F.col("_zone_id"), how).drop("_zone_id")
 
 
@@ -106,7 +106,7 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
     Both zone lookups broadcast the same checked dimension; unmatched zone
     ids keep a null borough on their side.
     """
-    dim = broadcast_if_small(zones.select("LocationID", "Borough"))
+    dim = zones.select("LocationID", "Borough")
     pu = dim.select(F.col("LocationID").alias("_pu"), F.col("Borough").alias("pickup_borough"))
     do = dim.select(F.col("LocationID").alias("_do"), F.col("Borough").alias("dropoff_borough"))
     return (
@@ -130,7 +130,7 @@ def zone_week_hours(trips: DataFrame, zones: DataFrame) -> DataFrame:
     hour_of_week = (F.pmod(F.dayofweek(ts) + 5, F.lit(7)) * 24 + F.hour(ts)).cast("int")
     counts = trips.groupBy(F.col("PULocationID").alias("LocationID"), hour_of_week.alias("hour_of_week")) \
         .agg(F.count(F.lit(1)).alias("pickups"))
-    dim = broadcast_if_small(zones.select(F.col("LocationID").alias("_zone_id"), "Borough", "Zone"))
+    dim = zones.select(F.col("LocationID").alias("_zone_id"), "Borough", "Zone")
     return (
         counts.join(dim, F.col("LocationID") == F.col("_zone_id"), "left")
         .select("LocationID", "Borough", "Zone", "hour_of_week", "pickups")
@@ -147,19 +147,19 @@ def fare_rate_outliers(trips: DataFrame, zones: DataFrame, threshold: float = 3.
     fewer than two trips or no spread flag nothing.
     """
     valid = valid_trip_filter(trips.select(
-        "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "trip_distance", "total_amount"))
+        "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "trip_distance", "fare_amount"))
     rated = with_borough(valid, zones, "pickup", "inner").select(
         "tpep_pickup_datetime", "PULocationID", "Borough",
         hour_of_day("tpep_pickup_datetime").alias("dayHour"), "trip_distance", "duration_min",
-        "total_amount", (F.col("total_amount") / F.col("duration_min")).alias("fare_per_minute"))
+        "fare_amount", (F.col("fare_amount") / F.col("duration_min")).alias("fare_per_minute"))
     stats = rated.groupBy("Borough", "dayHour").agg(
         F.avg("fare_per_minute").alias("_mean"), F.stddev_samp("fare_per_minute").alias("_sd"))
     z = (F.col("fare_per_minute") - F.col("_mean")) / F.col("_sd")
     return (
-        rated.join(broadcast_if_small(stats, 100_000), ["Borough", "dayHour"])
+        rated.join(stats, ["Borough", "dayHour"])
         .where((F.col("_sd") > 0) & (F.abs(z) > F.lit(threshold)))
         .select("tpep_pickup_datetime", "PULocationID", "Borough", "dayHour", "trip_distance",
-                "duration_min", "total_amount", "fare_per_minute", z.alias("z_score"))
+                "duration_min", "fare_amount", "fare_per_minute", z.alias("z_score"))
     )
 
 
@@ -192,7 +192,7 @@ def airport_share(trips: DataFrame, zones: DataFrame, service_zone: str = "AIRPO
     The airport zones are a size-checked broadcast side, looked up once for
     the pickup and once for the drop-off end of each trip.
     """
-    airports = broadcast_if_small(
+    airports = (
         zones.where(F.col("service_zone") == service_zone).select(F.col("LocationID").alias("_aid")))
     pu = airports.select(F.col("_aid").alias("_pu_airport"))
     do = airports.select(F.col("_aid").alias("_do_airport"))
@@ -339,7 +339,7 @@ def payment_dispute_trends(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trips_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return table_profile(inputs.trips(spark, base_dir))
+    return table_profile(read_table(spark, base_dir, "trips"))
 
 
 def valid_trips(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,7 +445,7 @@ WITH v AS ({VALID_TRIPS_SQL}),
 r AS (
   SELECT v.tpep_pickup_datetime, v.PULocationID, z.Borough,
          CAST(hour(v.tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS dayHour,
-         v.trip_distance, v.duration_min, v.total_amount, v.total_amount / v.duration_min AS fare_per_minute
+         v.trip_distance, v.duration_min, v.fare_amount, v.fare_amount / v.duration_min AS fare_per_minute
   FROM v JOIN taxi_zones z ON v.PULocationID = z.LocationID),
 s AS (SELECT Borough, dayHour, avg(fare_per_minute) AS m, stddev_samp(fare_per_minute) AS sd
       FROM r GROUP BY 1, 2)

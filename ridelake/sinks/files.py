@@ -34,17 +34,15 @@ def write_text_lines(lines: DataFrame, out_dir: str, single_file: bool = False,
     lines.write.mode("overwrite").text(out_dir)
 
 
-def write_partitioned(df: DataFrame, out_dir: str, partition_col: str, spread: int = 16,
+def write_partitioned(df: DataFrame, out_dir: str, partition_col: str,
                       max_records_per_file: int = 5_000_000) -> None:
     """Overwrite a table partitioned by ``partition_col`` (for example a date).
 
-    Rows are clustered by the partition value so each task writes few files,
-    and each value is spread over up to ``spread`` tasks by a hash of the
-    whole row, so one very large day does not land in a single task. The
-    hash is deterministic, so a retried task writes the same rows.
+    Rows are clustered by the partition value, so each task writes few files.
+    Adaptive execution merges small values into one task and splits a large
+    one over as many as its size needs.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(spread))
-    (df.repartition(F.col(partition_col), salt)
+    (df.hint("rebalance", F.col(partition_col))
        .write.mode("overwrite")
        .option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(partition_col)

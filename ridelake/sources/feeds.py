@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from ridelake.functions.timecols import (
     TRANSACTION_TIME_PATTERN, TRANSACTION_TIME_REGEX, parse_click_time)
 
-# Variant schema of a valid click payload: exactly two string fields.
-CLICK_SHAPE = "OBJECT<page: STRING, timestamp: STRING>"
-WHOLE_NUMBER = r"^-?[0-9]+$"
+# Variant schema of a valid click payload, exactly two string fields, inside
+# an object that is whole only if nothing follows the payload.
+CLICK_SHAPE = "OBJECT<end: BIGINT, m: OBJECT<page: STRING, timestamp: STRING>>"
+WHOLE_NUMBER = r"\A-?[0-9]+\z"
 
 
 def payload_text(col: str = "value") -> Column:
-    return F.decode(F.col(col), "UTF-8")
+    """The payload as text; null if it is not valid UTF-8."""
+    return F.try_validate_utf8(F.col(col).cast("string"))
 
 
 def _fields_once(df: DataFrame, fields: Column) -> DataFrame:
@@ -35,12 +37,12 @@ def _fields_once(df: DataFrame, fields: Column) -> DataFrame:
 def with_click_fields(feed: DataFrame) -> DataFrame:
     """Add click_time, page and reason (null when the message is a valid click)."""
     parsed = (
-        feed.withColumn("_json", F.try_parse_json(payload_text()))
+        feed.withColumn("_json", F.try_parse_json(F.concat(F.lit('{"m":'), payload_text(), F.lit(',"end":1}'))))
         .withColumn("_shape_ok", F.coalesce(F.schema_of_variant("_json") == F.lit(CLICK_SHAPE), F.lit(False)))
-        .withColumn("_ts", F.when(F.col("_shape_ok"), F.variant_get("_json", "$.timestamp", "string")))
+        .withColumn("_ts", F.when(F.col("_shape_ok"), F.variant_get("_json", "$.m.timestamp", "string")))
         .withColumn("_time", parse_click_time(F.col("_ts")))
     )
-    page = F.when(F.col("_shape_ok"), F.variant_get("_json", "$.page", "string"))
+    page = F.when(F.col("_shape_ok"), F.variant_get("_json", "$.m.page", "string"))
     reason = (F.when(~F.col("_shape_ok"), F.lit("not a timestamp/page JSON object"))
               .when(F.col("_time").isNull(), F.lit("bad timestamp")))
     fields = F.struct(F.col("_time").alias("click_time"), page.alias("page"), reason.alias("reason"))
@@ -61,7 +63,7 @@ def with_transaction_fields(feed: DataFrame) -> DataFrame:
     """Add account_id, amount, txn_time and reason (null when valid)."""
     parts = F.split(payload_text(), ",", -1)
     account_txt, amount_txt, time_txt = (F.trim(F.get(F.col("_parts"), i)) for i in range(3))
-    three = F.size("_parts") == 3
+    three = F.coalesce(F.size("_parts") == 3, F.lit(False))
     account = F.when(three & account_txt.rlike(WHOLE_NUMBER), account_txt.try_cast("bigint"))
     amount = F.when(three & amount_txt.rlike(WHOLE_NUMBER), amount_txt.try_cast("int"))
     txn_time = F.when(three & time_txt.rlike(TRANSACTION_TIME_REGEX),

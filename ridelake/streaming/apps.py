@@ -34,12 +34,12 @@ def click_count_app(spark: SparkSession, brokers: str, input_topic: str = "input
 
     With ``checkpoint_dir`` the query commits every second; without it a
     fresh folder is used, so a restart starts over. Malformed messages go
-    to ``quarantine_dir`` when given.
+    to ``quarantine_dir``; without one, the first of them stops the job.
     """
     use_utc(spark)
     checkpoint = checkpoint_dir or fresh_dir(spark, "click-count")
     messages = read_topic(spark, brokers, input_topic)
-    queries = [start_topic_sink(jobs.click_counts(messages), brokers, f"{checkpoint}/counts",
+    queries = [start_topic_sink(jobs.click_counts(messages, strict=quarantine_dir is None), brokers, f"{checkpoint}/counts",
                                 output_topic, "1 second")]
     if quarantine_dir:
         queries.append(start_file_sink(quarantined_clicks(messages), quarantine_dir,

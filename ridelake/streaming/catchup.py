@@ -9,9 +9,12 @@ with the same checkpoint resumes where it stopped, without repeating rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake import schemas
+from ridelake.plans.clicks import clicks_per_window
 from ridelake.session import fresh_dir, use_utc
+from ridelake.sources.feeds import valid_clicks
 from ridelake.sources.streams import read_table_stream
 from ridelake.sources.tables import table_path
 from ridelake.streaming import jobs
@@ -48,7 +51,11 @@ def run_fare_ingest(spark: SparkSession, source: str, out_dir: str, rejects_dir:
 
 
 def run_arrival_counts(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Click counts per processing-time window; each micro-batch's updated windows are kept."""
+    """Click counts per processing-time window.
+
+    Each micro-batch writes the running total of the windows that it changed;
+    the largest total of a window is its count.
+    """
     messages = read_table_stream(spark, source, schemas.CLICK_MESSAGE)
     counts = jobs.click_counts_by_arrival(messages)
 
@@ -57,7 +64,22 @@ def run_arrival_counts(spark: SparkSession, source: str, out_dir: str, checkpoin
 
     from ridelake.streaming.runner import start_foreach_batch
     finish(start_foreach_batch(counts, write, checkpoint_dir, mode="update"))
-    return spark.read.parquet(out_dir)
+    totals = spark.read.parquet(out_dir)
+    return totals.groupBy(*(c for c in totals.columns if c != "count")).agg(F.max("count").alias("count")).select(totals.columns)
+
+
+def late_click_report(messages: DataFrame, published: DataFrame) -> DataFrame:
+    """Clicks that a streaming count left out because their window had closed.
+
+    Compares all valid clicks with the ``published`` counts; one row for each
+    window and page that lacks some.
+    """
+    keys = ["window_start", "window_end", "page"]
+    every = clicks_per_window(valid_clicks(messages)).select(*keys, F.col("count").alias("clicks"))
+    counted = F.coalesce("counted", F.lit(0))
+    return (every.join(published.select(*keys, F.col("count").alias("counted")), keys, "left")
+            .select(*keys, "clicks", counted.alias("counted"), (F.col("clicks") - counted).alias("dropped_late"))
+            .where("dropped_late > 0"))
 
 
 def _dirs(spark: SparkSession, label: str) -> tuple[str, str, str]:

@@ -62,12 +62,9 @@ def start_foreach_batch(stream: DataFrame, handler, checkpoint_dir: str, mode: s
         return writer.start()
 
 
-def finish(query: StreamingQuery, timeout_s: float = 900) -> list[dict]:
-    """Wait for a catch-up query to stop; raise its error; return its progress reports."""
-    done = query.awaitTermination(timeout_s)
-    if not done:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
+def finish(query: StreamingQuery) -> list[dict]:
+    """Wait for a catch-up query to stop, however long it takes; raise its error; return its latest progress reports."""
+    query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(str(error))

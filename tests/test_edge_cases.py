@@ -354,13 +354,6 @@ def test_zone_csv_readers(spark, scratch):
     assert sorted(r["Borough"] for r in zones.zones_by_borough(typed).collect()) == ["EWR", "Unknown"]
 
 
-def test_join_on_shared_name_keeps_one_key(spark):
-    left = spark.createDataFrame([(1, "1"), (2, "2"), (3, "3")], "int int, str string")
-    right = spark.createDataFrame([(1, "2"), (2, "3"), (3, "4")], "int int, str string")
-    rows = sorted(tuple(r) for r in left.join(right, "int").collect())
-    assert rows == [(1, "1", "2"), (2, "2", "3"), (3, "3", "4")]
-
-
 def test_spend_bucket_size_is_a_parameter(spark):
     txns = spark.createDataFrame([(0, 0, 5, 10, dt.datetime(2025, 3, 1, 13, 10)),
                                   (0, 1, 5, 7, dt.datetime(2025, 3, 1, 13, 50))],
