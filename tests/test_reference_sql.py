@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from ridelake.plans import clicks, distance, fares, rides, spend, trips, zones
+from ridelake.plans import audits, clicks, distance, fares, fleet, rides, spend, travel, trips, zones
 from ridelake.streaming import catchup
 from tests.conftest import assert_matches_sql
 
@@ -61,6 +61,12 @@ CASES = [
     (catchup.geofence_rides, rides.CITY_BOX_EVENTS_SQL),
     (catchup.ride_event_ingest, rides.CLEAN_EVENTS_SQL),
     (catchup.fare_ingest, fares.CLEAN_FARES_SQL),
+    (audits.trip_quality_report, audits.FAULTY_TRIPS_PER_DATE_SQL),
+    (audits.ride_fare_reconciliation, audits.RIDE_FARE_GAPS_SQL),
+    (audits.feed_health_report, audits.FEED_HEALTH_SQL),
+    (fleet.rides_in_progress, fleet.RIDES_UNDER_WAY_SQL),
+    (fleet.driver_shifts, fleet.DRIVER_SHIFTS_SQL),
+    (travel.zone_pair_travel_times, travel.TRAVEL_TIMES_SQL),
 ]
 
 
