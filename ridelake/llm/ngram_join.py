@@ -2,7 +2,7 @@
 
 A join on the rarest shingles finds candidates: two sets that are similar
 enough share one of the first few when both are sorted rare first. Length,
-position and class counts rule most candidates out before any text is
+position and parity signatures rule most candidates out before any text is
 compared, and each remaining pair is compared once, on whole sets.
 """
 
@@ -23,8 +23,8 @@ from ridelake.sources.tables import read_table
 #: Occurrences from which a shingle counts as frequent, and the most frequent shingles that are
 #: ordered by their number; the latter bounds what is broadcast. Neither changes any result.
 FREQUENT, MOST_FREQUENT = 8, 1 << 20
-#: Classes by hash in which the shingles of a set are counted.
-CLASSES = 32
+#: Bits of a set's parity signature, as a power of two. Each shingle flips one of them.
+PARITY_BITS = 10
 
 
 def _shingle_runs(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -86,8 +86,14 @@ def _rare_first(hashes: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], par
     return size << np.uint64(58) | hashes >> np.uint64(6)
 
 
+def _parity(own: np.ndarray) -> np.ndarray:
+    """A bit for each class of hashes: whether the set has an odd number of shingles in it."""
+    odd = np.bincount((own >> np.uint64(64 - PARITY_BITS)).astype(np.int64), minlength=1 << PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per document: size and signature of its set, its rarest shingles and its class counts."""
+    """Per document: size and signature of its set, its rarest shingles and its parity signature."""
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, width))
 
@@ -99,14 +105,14 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 ranks = np.split(_rare_first(np.concatenate(sets), frequent.value, parts), np.cumsum(sizes)[:-1])
                 rare = [np.sort(r)[:n - (percent * n + 99) // 100 + 1 if n else 0].view(np.int64) for r, n in zip(ranks, sizes)]
                 marks = np.array([(mix(own).sum(), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()) for own in sets], np.uint64).view(np.int64)
-                classes = [np.bincount((own >> np.uint64(59)).astype(np.int64), minlength=CLASSES) for own in sets]
+                parity = [_parity(own) for own in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes, pa.int64()),
                      pa.array(marks[:, 0]), pa.array(marks[:, 1]), pa.array(rare, pa.list_(pa.int64())),
-                     pa.array(classes, pa.list_(pa.int32()))], ["doc_id", "n", "mark_a", "mark_b", "rare", "classes"])
+                     pa.array(parity, pa.list_(pa.int64()))], ["doc_id", "n", "mark_a", "mark_b", "rare", "parity"])
 
     return docs.mapInArrow(
-        profile, "doc_id long, n long, mark_a long, mark_b long, rare array<long>, classes array<int>")
+        profile, "doc_id long, n long, mark_a long, mark_b long, rare array<long>, parity array<long>")
 
 
 def _shared_postings(postings: DataFrame, percent: int) -> DataFrame:
@@ -159,18 +165,23 @@ def _enough(overlap: str, a: str, b: str, percent: int) -> F.Column:
     return F.expr(f"{100 + percent} * ({overlap}) >= {percent} * ({a} + {b})")
 
 
-def _common_by_class(a: str, b: str) -> str:
-    """Most shingles that two sets can have in common, by their class counts."""
-    return f"aggregate(zip_with({a}, {b}, (p, q) -> least(p, q)), 0L, (s, p) -> s + p)"
+def _alike(a: str, b: str, size_a: str, size_b: str, percent: int) -> F.Column:
+    """Sets with such parity signatures can be similar enough.
+
+    A shingle that only one of the sets has flips one bit, so they differ in
+    at least as many shingles as their signatures do in bits.
+    """
+    bits = " + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range((1 << PARITY_BITS) // 64))
+    return F.expr(f"{100 + percent} * ({bits}) <= {100 - percent} * ({size_a} + {size_b})")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared once each on whole sets."""
     pairs = stored(
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("classes").alias("c_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("classes").alias("c_b")), "b")
+        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("p_a")), "a")
+        .join(sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("p_b")), "b")
         .where(_same_size("n_a", "n_b", percent))
-        .where(_enough(_common_by_class("c_a", "c_b"), "n_a", "n_b", percent))
+        .where(_alike("p_a", "p_b", "n_a", "n_b", percent))
         .select("a", "b"), "candidates")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
@@ -228,7 +239,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
         "shingle", F.col("place").cast("long").alias("place"), "doc_id", "n")
     shared = stored(_shared_postings(postings, percent), "shared-shingles")
 
-    sizes = single.select("doc_id", "n", "classes").dropDuplicates(["doc_id"])
+    sizes = single.select("doc_id", "n", "parity").dropDuplicates(["doc_id"])
     hubs = shared.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = stored(_verified(hubs, docs, sizes, width, percent), "hub-links")
     groups = connected_components(links)
@@ -247,14 +258,14 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
         if found:
             groups = connected_components(groups.toDF("a", "b").union(more))
 
-    placed = mixed.join(sizes.select("doc_id", "classes"), "doc_id")
+    placed = mixed.join(sizes.select("doc_id", "parity"), "doc_id")
     rest = F.expr("1 + least(x.place, y.place) + least(x.n - x.place, y.n - y.place) - 1")
     pairs = (placed.where("component != main").alias("x").join(
         placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & F.expr(
             "x.component != y.component and (y.component = y.main or x.doc_id < y.doc_id)")
         & _same_size("x.n", "y.n", percent)
         & (F.lit(100 + percent) * rest >= F.lit(percent) * F.expr("x.n + y.n"))
-        & _enough(_common_by_class("x.classes", "y.classes"), "x.n", "y.n", percent))
+        & _alike("x.parity", "y.parity", "x.n", "y.n", percent))
         .select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b"),
                 F.expr("if(x.doc_id < y.doc_id, x.place, y.place)").alias("place_a"),
                 F.expr("if(x.doc_id < y.doc_id, y.place, x.place)").alias("place_b"),
