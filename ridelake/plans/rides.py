@@ -410,3 +410,15 @@ WHERE startLon IS NOT NULL AND startLat IS NOT NULL AND endLon IS NOT NULL AND e
   AND NOT ((NOT isfinite(startLon) AND NOT isinf(startLon)) OR (NOT isfinite(startLat) AND NOT isinf(startLat)) OR (NOT isfinite(endLon) AND NOT isinf(endLon)) OR (NOT isfinite(endLat) AND NOT isinf(endLat)))
   AND NOT (NOT isStart AND endTime < startTime)
 """
+
+#: NaN is told by its text: DuckDB skips ``isnan`` where the file statistics show no NaN, which they never do.
+BORDER_CROSSINGS_SQL = """
+WITH ride AS (
+  SELECT DISTINCT ON (rideId) *,
+         startLon::DOUBLE BETWEEN -74.05 AND -73.7 AND startLat::DOUBLE BETWEEN 40.5 AND 41.0 AS from_city,
+         endLon::DOUBLE BETWEEN -74.05 AND -73.7 AND endLat::DOUBLE BETWEEN 40.5 AND 41.0 AS to_city
+  FROM ride_events
+  WHERE NOT isStart AND 'nan' NOT IN (startLon::VARCHAR, startLat::VARCHAR, endLon::VARCHAR, endLat::VARCHAR))
+SELECT rideId, CASE WHEN from_city THEN 'OUT' ELSE 'IN' END AS crossing, startTime, endTime, taxiId, driverId
+FROM ride WHERE from_city <> to_city
+"""

@@ -4,6 +4,7 @@
                                       [--checkpoint DIR] [--quarantine DIR]
     python -m ridelake.streaming.apps long-rides  --source DIR --out DIR --checkpoint DIR
     python -m ridelake.streaming.apps hourly-fares --source DIR --out DIR --checkpoint DIR
+    python -m ridelake.streaming.apps border-crossings --source DIR --out DIR --checkpoint DIR
     python -m ridelake.streaming.apps spend-report --brokers HOST:9092 --jdbc-url URL --checkpoint DIR
 
 Each app builds its stream from the transforms in ``ridelake.streaming.jobs``
@@ -66,6 +67,15 @@ def hourly_fare_app(spark: SparkSession, source_dir: str, out_dir: str, checkpoi
                            available_now=available_now, processing_time="10 seconds")
 
 
+def border_crossing_app(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Ride events arriving as files -> rides that left or entered the city box."""
+    use_utc(spark)
+    events = read_table_stream(spark, source_dir, schemas.RIDE_EVENT)
+    return start_file_sink(jobs.border_crossings(events), out_dir, checkpoint_dir,
+                           available_now=available_now, processing_time="10 seconds")
+
+
 def spend_report_app(spark: SparkSession, messages: DataFrame, url: str, checkpoint_dir: str,
                      table: str = "spend_report", available_now: bool = False) -> StreamingQuery:
     """Payment messages -> hourly totals per account, upserted after each micro-batch."""
@@ -82,7 +92,7 @@ def spend_report_app(spark: SparkSession, messages: DataFrame, url: str, checkpo
 def main(argv: list[str] | None = None) -> None:
     from ridelake.session import build_session
     parser = argparse.ArgumentParser(prog="ridelake.streaming.apps")
-    parser.add_argument("app", choices=["click-count", "long-rides", "hourly-fares", "spend-report"])
+    parser.add_argument("app", choices=["click-count", "long-rides", "hourly-fares", "border-crossings", "spend-report"])
     parser.add_argument("--brokers")
     parser.add_argument("--input", default="input")
     parser.add_argument("--output", default="output")
@@ -101,11 +111,16 @@ def main(argv: list[str] | None = None) -> None:
         queries = [long_ride_app(spark, args.source, args.out, args.checkpoint)]
     elif args.app == "hourly-fares":
         queries = [hourly_fare_app(spark, args.source, args.out, args.checkpoint)]
+    elif args.app == "border-crossings":
+        queries = [border_crossing_app(spark, args.source, args.out, args.checkpoint)]
     else:
         queries = [spend_report_app(spark, read_topic(spark, args.brokers, args.input), args.jdbc_url,
                                     args.checkpoint)]
+    while all(q.isActive for q in queries):
+        spark.streams.awaitAnyTermination(10)
     for q in queries:
-        q.awaitTermination()
+        if q.exception():
+            raise q.exception()
 
 
 if __name__ == "__main__":

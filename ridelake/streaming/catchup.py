@@ -27,6 +27,12 @@ def run_geofence(spark: SparkSession, source: str, out_dir: str, checkpoint_dir:
     return spark.read.schema(schemas.RIDE_EVENT).parquet(out_dir)
 
 
+def run_border_crossings(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    crossings = jobs.border_crossings(read_table_stream(spark, source, schemas.RIDE_EVENT))
+    finish(start_file_sink(crossings, out_dir, checkpoint_dir))
+    return spark.read.schema(crossings.schema).parquet(out_dir)
+
+
 def run_ride_ingest(spark: SparkSession, source: str, out_dir: str, rejects_dir: str,
                     checkpoint_dir: str) -> DataFrame:
     """Clean events to a table partitioned by event_date; invalid rows with a reason to quarantine."""
@@ -94,6 +100,13 @@ def geofence_rides(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_geofence(spark, table_path(base_dir, "ride_events"), out, ck)
 
 
+def city_border_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Finished rides that left or entered the city box; final result of the catch-up run."""
+    use_utc(spark)
+    out, _, ck = _dirs(spark, "border-crossings")
+    return run_border_crossings(spark, table_path(base_dir, "ride_events"), out, ck)
+
+
 def ride_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     out, rejects, ck = _dirs(spark, "ride-ingest")

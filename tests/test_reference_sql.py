@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from ridelake.plans import audits, clicks, distance, fares, fleet, rides, spend, travel, trips, zones
+from ridelake.plans import audits, clicks, distance, fares, fleet, revenue, rides, spend, travel, trips, zones
 from ridelake.streaming import catchup
 from tests.conftest import assert_matches_sql
 
@@ -67,6 +67,8 @@ CASES = [
     (fleet.rides_in_progress, fleet.RIDES_UNDER_WAY_SQL),
     (fleet.driver_shifts, fleet.DRIVER_SHIFTS_SQL),
     (travel.zone_pair_travel_times, travel.TRAVEL_TIMES_SQL),
+    (revenue.daily_revenue_mart, revenue.DAILY_REVENUE_SQL),
+    (catchup.city_border_crossings, rides.BORDER_CROSSINGS_SQL),
 ]
 
 
