@@ -39,23 +39,31 @@ def repeated_starts(data: np.ndarray, least: int) -> np.ndarray:
         return np.zeros(n, bool)
     order = _suffix_order(data, least)
     before = data[order - 1]
-    source = np.argsort(before, kind="stable")  # of each suffix, the place of the one that starts a byte later
-    left, right = source[:-1].astype(np.int32), source[1:].astype(np.int32)
-    found = np.flatnonzero(before[left] != before[right])
-    open_ = np.ones(n - 1, bool)
-    open_[found] = False
-    place = np.flatnonzero(open_)
-    left, right, edges = left[place], right[place], found + 1
+    source = np.argsort(before, kind="stable").astype(np.int32)  # of each suffix, the place of the one that starts a byte later
+    back = np.empty(n, np.int32)
+    back[source] = np.arange(n, dtype=np.int32)
+    left, right = source[:-1], source[1:]
+    same = before[left] == before[right]
+    edges = np.flatnonzero(~same) + 1
+    # Neighbours whose later suffixes are neighbours too are split by one edge only, which leads to them.
+    wide = np.flatnonzero(same & (right - left != 1))
+    left, right = left[wide], right[wide]
     for _ in range(1, least):
-        if not len(edges) or not len(place):
+        if not len(edges):
             break
-        edge = np.zeros(n, np.int32)
-        edge[edges] = 1
-        passed = np.cumsum(edge, dtype=np.int32)
-        split = passed[left] != passed[right]
-        edges = place[split] + 1
-        if len(edges):
-            place, left, right = place[~split], left[~split], right[~split]
+        if len(wide) * 8 > n:
+            edge = np.zeros(n, bool)
+            edge[edges] = True
+            passed = np.cumsum(edge, dtype=np.int32)
+            split = passed[left] != passed[right]
+        else:
+            edges.sort()
+            split = np.searchsorted(edges, left, "right") != np.searchsorted(edges, right, "right")
+        alike = edges[before[edges - 1] == before[edges]]
+        edges = np.concatenate([back[alike - 1], wide[split]]) + 1
+        same[edges - 1] = False
+        wide, left, right = wide[~split], left[~split], right[~split]
+    place = np.flatnonzero(same)
     repeated = np.zeros(n, bool)
     repeated[order[place]] = repeated[order[place + 1]] = True
     return repeated
