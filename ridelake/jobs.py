@@ -2,14 +2,15 @@
 
     python -m ridelake.jobs top-boroughs   --tables DIR --out DIR [--pickup]
     python -m ridelake.jobs hourly-report  --tables DIR --out DIR
-    python -m ridelake.jobs distance-mart  --tables DIR --jdbc-url URL [--table NAME]
+    python -m ridelake.jobs distance-mart  --tables DIR --jdbc-url URL [--table NAME] [DATABASE OPTIONS]
     python -m ridelake.jobs load-trips     --trips PATH --out DIR
-    python -m ridelake.jobs spend-upsert   --tables DIR --jdbc-url URL
+    python -m ridelake.jobs spend-upsert   --tables DIR --jdbc-url URL [--quarantine DIR] [DATABASE OPTIONS]
     python -m ridelake.jobs export-lines   --tables DIR --out DIR
     python -m ridelake.jobs parse-feeds    --tables DIR --out DIR
     python -m ridelake.jobs export-feeds   --tables DIR --out DIR
 
-``--tables`` is a folder holding the input tables as ``<name>.parquet``.
+``--tables`` is a folder holding the input tables as ``<name>.parquet``. Database
+options are ``--jdbc-user``, ``--jdbc-password`` and ``--jdbc-driver``.
 """
 
 from __future__ import annotations
@@ -117,8 +118,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables")
     parser.add_argument("--trips")
     parser.add_argument("--out")
-    parser.add_argument("--jdbc-url")
+    parser.add_argument("--quarantine", help="folder for malformed messages")
     parser.add_argument("--table")
+    jdbc.add_arguments(parser)
     parser.add_argument("--pickup", action="store_true")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
@@ -128,11 +130,13 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "hourly-report":
         publish_hourly_report(spark, args.tables, args.out)
     elif args.job == "distance-mart":
-        publish_distance_mart(spark, args.tables, args.jdbc_url, args.table or distance.MART_TABLE)
+        publish_distance_mart(spark, args.tables, args.jdbc_url, args.table or distance.MART_TABLE,
+                              jdbc.connection_properties(args))
     elif args.job == "load-trips":
         load_trip_table(spark, args.trips, args.out)
     elif args.job == "spend-upsert":
-        upsert_spend_report(spark, args.tables, args.jdbc_url, args.table or "spend_report")
+        upsert_spend_report(spark, args.tables, args.jdbc_url, args.table or "spend_report", args.quarantine,
+                            jdbc.connection_properties(args))
     elif args.job == "export-lines":
         export_lines(spark, args.tables, args.out)
     elif args.job == "parse-feeds":

@@ -1,11 +1,16 @@
 """Long-running streaming applications.
 
     python -m ridelake.streaming.apps click-count --brokers HOST:9092 [--input input] [--output output]
-                                      [--checkpoint DIR] [--quarantine DIR]
+                                      [--checkpoint DIR] [--quarantine DIR] [--arrival-time]
     python -m ridelake.streaming.apps long-rides  --source DIR --out DIR --checkpoint DIR
     python -m ridelake.streaming.apps hourly-fares --source DIR --out DIR --checkpoint DIR
     python -m ridelake.streaming.apps border-crossings --source DIR --out DIR --checkpoint DIR
+    python -m ridelake.streaming.apps geofence --source DIR --out DIR --checkpoint DIR
+    python -m ridelake.streaming.apps start-cells --source DIR --out DIR --checkpoint DIR
+    python -m ridelake.streaming.apps ride-ingest --source DIR --out DIR --quarantine DIR --checkpoint DIR
+    python -m ridelake.streaming.apps fare-ingest --source DIR --out DIR --quarantine DIR --checkpoint DIR
     python -m ridelake.streaming.apps spend-report --brokers HOST:9092 --jdbc-url URL --checkpoint DIR
+                                      [--jdbc-user NAME] [--jdbc-password TEXT] [--jdbc-driver CLASS]
 
 Each app builds its stream from the transforms in ``ridelake.streaming.jobs``
 and runs until stopped; with a checkpoint folder a restart resumes from the
@@ -20,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake import schemas
+from ridelake.plans.clicks import count_message
 from ridelake.session import fresh_dir, use_utc
 from ridelake.sinks import jdbc
 from ridelake.sources.feeds import quarantined_clicks
@@ -30,18 +36,20 @@ from ridelake.streaming.runner import start_file_sink, start_foreach_batch, star
 
 def click_count_app(spark: SparkSession, brokers: str, input_topic: str = "input",
                     output_topic: str = "output", checkpoint_dir: str | None = None,
-                    quarantine_dir: str | None = None) -> list[StreamingQuery]:
+                    quarantine_dir: str | None = None, by_arrival: bool = False) -> list[StreamingQuery]:
     """Clicks from a topic -> counts per page per 15 s -> JSON messages on a topic.
 
     With ``checkpoint_dir`` the query commits every second; without it a
     fresh folder is used, so a restart starts over. Malformed messages go
     to ``quarantine_dir``; without one, the first of them stops the job.
+    Windows are of event time, or of the time of arrival if ``by_arrival``.
     """
     use_utc(spark)
     checkpoint = checkpoint_dir or fresh_dir(spark, "click-count")
     messages = read_topic(spark, brokers, input_topic)
-    queries = [start_topic_sink(jobs.click_counts(messages, strict=quarantine_dir is None), brokers, f"{checkpoint}/counts",
-                                output_topic, "1 second")]
+    count = jobs.click_counts_by_arrival if by_arrival else jobs.click_counts
+    counts = count(messages, strict=quarantine_dir is None).withColumn("value", count_message())
+    queries = [start_topic_sink(counts, brokers, f"{checkpoint}/counts", output_topic, "1 second")]
     if quarantine_dir:
         queries.append(start_file_sink(quarantined_clicks(messages), quarantine_dir,
                                        f"{checkpoint}/quarantine", available_now=False,
@@ -76,23 +84,78 @@ def border_crossing_app(spark: SparkSession, source_dir: str, out_dir: str, chec
                            available_now=available_now, processing_time="10 seconds")
 
 
+def geofence_app(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                 available_now: bool = False) -> StreamingQuery:
+    """Ride events arriving as files -> those with both points inside the city box."""
+    use_utc(spark)
+    events = read_table_stream(spark, source_dir, schemas.RIDE_EVENT)
+    return start_file_sink(jobs.geofenced_events(events), out_dir, checkpoint_dir,
+                           available_now=available_now, processing_time="10 seconds")
+
+
+def start_cell_app(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
+                   available_now: bool = False) -> StreamingQuery:
+    """Ride events arriving as files -> ride starts per grid cell and closed event-time hour."""
+    use_utc(spark)
+    events = read_table_stream(spark, source_dir, schemas.RIDE_EVENT)
+    return start_file_sink(jobs.hourly_start_cells(events), out_dir, checkpoint_dir,
+                           available_now=available_now, processing_time="10 seconds")
+
+
+def ride_ingest_app(spark: SparkSession, source_dir: str, out_dir: str, quarantine_dir: str,
+                    checkpoint_dir: str, available_now: bool = False) -> list[StreamingQuery]:
+    """Ride events arriving as files -> clean events by date; invalid ones with a reason to quarantine."""
+    use_utc(spark)
+    events = read_table_stream(spark, source_dir, schemas.RIDE_EVENT)
+    return _ingest(jobs.clean_ride_events(events), jobs.ride_event_rejects(events), out_dir, quarantine_dir,
+                   checkpoint_dir, available_now)
+
+
+def fare_ingest_app(spark: SparkSession, source_dir: str, out_dir: str, quarantine_dir: str,
+                    checkpoint_dir: str, available_now: bool = False) -> list[StreamingQuery]:
+    """Fares arriving as files -> clean fares by date; invalid ones with a reason to quarantine."""
+    use_utc(spark)
+    fares = read_table_stream(spark, source_dir, schemas.FARE)
+    return _ingest(jobs.clean_fare_stream(fares), jobs.fare_rejects(fares), out_dir, quarantine_dir,
+                   checkpoint_dir, available_now)
+
+
+def _ingest(clean: DataFrame, rejects: DataFrame, out_dir: str, quarantine_dir: str, checkpoint_dir: str,
+            available_now: bool) -> list[StreamingQuery]:
+    return [start_file_sink(clean, out_dir, f"{checkpoint_dir}/clean", available_now=available_now,
+                            processing_time="10 seconds", partition_by="event_date"),
+            start_file_sink(rejects, quarantine_dir, f"{checkpoint_dir}/rejects", available_now=available_now,
+                            processing_time="10 seconds")]
+
+
 def spend_report_app(spark: SparkSession, messages: DataFrame, url: str, checkpoint_dir: str,
-                     table: str = "spend_report", available_now: bool = False) -> StreamingQuery:
+                     table: str = "spend_report", available_now: bool = False,
+                     properties: dict | None = None) -> StreamingQuery:
     """Payment messages -> hourly totals per account, upserted after each micro-batch."""
     use_utc(spark)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        jdbc.upsert(batch, url, table, ["account_id", "log_ts"])
+        jdbc.upsert(batch, url, table, ["account_id", "log_ts"], properties)
 
     return start_foreach_batch(jobs.hourly_spend_updates(messages), upsert, checkpoint_dir,
                                mode="update", available_now=available_now,
                                processing_time="10 seconds")
 
 
+FILE_APPS = {
+    "long-rides": long_ride_app,
+    "hourly-fares": hourly_fare_app,
+    "border-crossings": border_crossing_app,
+    "geofence": geofence_app,
+    "start-cells": start_cell_app,
+}
+INGEST_APPS = {"ride-ingest": ride_ingest_app, "fare-ingest": fare_ingest_app}
+
+
 def main(argv: list[str] | None = None) -> None:
     from ridelake.session import build_session
     parser = argparse.ArgumentParser(prog="ridelake.streaming.apps")
-    parser.add_argument("app", choices=["click-count", "long-rides", "hourly-fares", "border-crossings", "spend-report"])
+    parser.add_argument("app", choices=["click-count", "spend-report", *FILE_APPS, *INGEST_APPS])
     parser.add_argument("--brokers")
     parser.add_argument("--input", default="input")
     parser.add_argument("--output", default="output")
@@ -100,22 +163,21 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out")
     parser.add_argument("--checkpoint")
     parser.add_argument("--quarantine")
-    parser.add_argument("--jdbc-url")
+    parser.add_argument("--arrival-time", action="store_true", help="count clicks by the time they arrive")
+    jdbc.add_arguments(parser)
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.app == "click-count":
         queries = click_count_app(spark, args.brokers, args.input, args.output, args.checkpoint,
-                                  args.quarantine)
-    elif args.app == "long-rides":
-        queries = [long_ride_app(spark, args.source, args.out, args.checkpoint)]
-    elif args.app == "hourly-fares":
-        queries = [hourly_fare_app(spark, args.source, args.out, args.checkpoint)]
-    elif args.app == "border-crossings":
-        queries = [border_crossing_app(spark, args.source, args.out, args.checkpoint)]
+                                  args.quarantine, args.arrival_time)
+    elif args.app in FILE_APPS:
+        queries = [FILE_APPS[args.app](spark, args.source, args.out, args.checkpoint)]
+    elif args.app in INGEST_APPS:
+        queries = INGEST_APPS[args.app](spark, args.source, args.out, args.quarantine, args.checkpoint)
     else:
         queries = [spend_report_app(spark, read_topic(spark, args.brokers, args.input), args.jdbc_url,
-                                    args.checkpoint)]
+                                    args.checkpoint, properties=jdbc.connection_properties(args))]
     while all(q.isActive for q in queries):
         spark.streams.awaitAnyTermination(10)
     for q in queries:

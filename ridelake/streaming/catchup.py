@@ -17,7 +17,7 @@ from ridelake.session import fresh_dir, use_utc
 from ridelake.sources.feeds import valid_clicks
 from ridelake.sources.streams import read_table_stream
 from ridelake.sources.tables import table_path
-from ridelake.streaming import jobs
+from ridelake.streaming import apps, jobs
 from ridelake.streaming.runner import finish, start_file_sink
 
 
@@ -36,23 +36,15 @@ def run_border_crossings(spark: SparkSession, source: str, out_dir: str, checkpo
 def run_ride_ingest(spark: SparkSession, source: str, out_dir: str, rejects_dir: str,
                     checkpoint_dir: str) -> DataFrame:
     """Clean events to a table partitioned by event_date; invalid rows with a reason to quarantine."""
-    events = read_table_stream(spark, source, schemas.RIDE_EVENT)
-    q1 = start_file_sink(jobs.clean_ride_events(events), out_dir, f"{checkpoint_dir}/clean",
-                         partition_by="event_date")
-    q2 = start_file_sink(jobs.ride_event_rejects(events), rejects_dir, f"{checkpoint_dir}/rejects")
-    finish(q1)
-    finish(q2)
+    for query in apps.ride_ingest_app(spark, source, out_dir, rejects_dir, checkpoint_dir, available_now=True):
+        finish(query)
     return spark.read.parquet(out_dir)
 
 
 def run_fare_ingest(spark: SparkSession, source: str, out_dir: str, rejects_dir: str,
                     checkpoint_dir: str) -> DataFrame:
-    fares = read_table_stream(spark, source, schemas.FARE)
-    q1 = start_file_sink(jobs.clean_fare_stream(fares), out_dir, f"{checkpoint_dir}/clean",
-                         partition_by="event_date")
-    q2 = start_file_sink(jobs.fare_rejects(fares), rejects_dir, f"{checkpoint_dir}/rejects")
-    finish(q1)
-    finish(q2)
+    for query in apps.fare_ingest_app(spark, source, out_dir, rejects_dir, checkpoint_dir, available_now=True):
+        finish(query)
     return spark.read.parquet(out_dir)
 
 
