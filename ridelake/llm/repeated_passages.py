@@ -24,7 +24,7 @@ from ridelake.sources.tables import read_table
 
 #: Bytes that a block is filled up to before its suffixes are sorted.
 BLOCK_BYTES = 1 << 18
-#: Different spans of one anchor that a block may hold, which takes up to 500 MB of memory; the strings of larger
+#: Different spans of one anchor that a block may hold, which takes about 300 MB of memory at most; the strings of larger
 #: groups are counted as rows.
 BLOCK_SPANS = 8000
 #: Stands between spans; it is in no UTF-8 text.
