@@ -30,7 +30,7 @@ MORE_PATTERNS = {
 }
 KINDS = [*BASE_PATTERNS, *MORE_PATTERNS]
 
-PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 #: What the value of a known issuer, country, network or family looks like.
 KNOWN = {
     "email": r"(?i)\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu|us)\z",
