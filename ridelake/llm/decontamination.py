@@ -82,18 +82,16 @@ def align(items: list[np.ndarray], passages: list[np.ndarray], gap: float = 0.7,
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 4, least: float = 0.5,
-                 stock: float = 10.0, item_col: str = "item_id") -> DataFrame:
+                 item_col: str = "item_id") -> DataFrame:
     """Documents that contain a test item, word for word or edited.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_col`` and
     ``text``. Case and punctuation do not count. Every run of ``width`` words
-    of an item is a seed. The corpus tells how many times each one occurs;
-    seeds that occur over ``stock`` times as often as the median seed of
-    their item are stock phrases and open no comparison. Where another seed
-    occurs, the passage around it is aligned with the item. Returns
-    ``doc_id``, ``item_id``, ``score`` and ``start_word`` (about where the
-    item starts) for each pair with a score of at least ``least``; the score
-    is 1 for a full copy.
+    of an item is a seed. Wherever one occurs, however common it is, the
+    passage around it is aligned with the item. Returns ``doc_id``,
+    ``item_id``, ``score`` and ``start_word`` (about where the item starts)
+    for each pair with a score of at least ``least``; the score is 1 for a
+    full copy.
 
     Items of fewer than ``width`` words are one seed. Null and empty texts,
     and rows without an id, match nothing. Rows with one id count as one.
@@ -104,19 +102,15 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 4, least: f
     seeds = stored(_seeds(items, "item_id", width), "item-seeds")
     hits = stored(_seeds(docs, "doc_id", width, _filter(seeds)).join(seeds.select("seed").distinct(), "seed", "left_semi"), "seed-hits")
 
-    counts = hits.groupBy("seed").agg(F.count("*").alias("n"))
-    known = seeds.join(counts, "seed")
-    usual = known.groupBy("item_id").agg((stock * F.percentile_approx("n", 0.5)).alias("most"))
-    rare = known.join(usual, "item_id").where("n <= most").select("item_id", "seed", F.col("place").alias("offset"))
     sizes = _item_words(items)
-    near = hits.join(rare, "seed").join(sizes.select("item_id", F.size("words").alias("size")), "item_id")
+    near = hits.join(seeds.withColumnRenamed("place", "offset"), "seed").join(sizes.select("item_id", F.size("words").alias("size")), "item_id")
     start = F.col("place") - F.col("offset")
     windows = near.groupBy("doc_id", "item_id", F.floor(start / F.greatest(F.col("size") / 2, F.lit(1))).alias("part")) \
         .agg(F.min(start).alias("low"), F.max(start + F.col("size")).alias("high"), F.first("size").alias("size"))
     windows = stored(windows.join(sizes, "item_id").select(
         "doc_id", F.struct("item_id", (F.col("low") - F.col("size") / 2).cast("long").alias("low"),
                            (F.col("high") + F.col("size") / 2).cast("long").alias("high"), "words").alias("window")), "passages")
-    return _aligned(docs, windows).where(F.col("score") >= least).groupBy("doc_id", "item_id").agg(
+    return _aligned(docs, windows, least).where(F.col("score") >= least).groupBy("doc_id", "item_id").agg(
         F.max("score").alias("score"), F.max_by("start_word", "score").alias("start_word"))
 
 
@@ -131,24 +125,32 @@ def _item_words(items: DataFrame) -> DataFrame:
     return items.mapInArrow(split, "item_id long, words array<long>")
 
 
-def _aligned(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """The score of each window of a document against its item."""
+def _aligned(docs: DataFrame, windows: DataFrame, least: float) -> DataFrame:
+    """The score of each window of a document against its item, where it can reach ``least``.
+
+    A word of the item adds 1 at most, so a passage that lacks too many of
+    them needs no alignment. Equal passages of a run of texts are aligned once.
+    """
     per_doc = windows.groupBy("doc_id").agg(F.collect_list("window").alias("windows"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, before in _words(batch.column("text")):
-                found = []
+                found, pairs = [], {}
                 for k in range(len(before) - 1):
                     own = hashes[before[k]:before[k + 1]]
                     for w in batch.column("windows")[first + k].as_py():
-                        low = max(w["low"], 0)
-                        found.append((batch.column("doc_id")[first + k].as_py(), w["item_id"], low,
-                                      np.array(w["words"], np.int64).view(np.uint64), own[low:max(w["high"], 0)]))
-                for k in range(0, len(found), 500):
-                    ids, item_ids, lows, items, passages = zip(*found[k:k + 500])
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(item_ids), pa.array(align(list(items), list(passages))),
-                                                      pa.array(lows)], ["doc_id", "item_id", "score", "start_word"])
+                        low, item = max(w["low"], 0), np.array(w["words"], np.int64).view(np.uint64)
+                        passage = own[low:max(w["high"], 0)]
+                        if np.isin(item, passage).sum() / len(item) >= least:
+                            pair = pairs.setdefault((w["item_id"], passage.tobytes()), (len(pairs), item, passage))
+                            found.append((batch.column("doc_id")[first + k].as_py(), w["item_id"], low, pair[0]))
+                if found:
+                    _, items, passages = zip(*pairs.values())
+                    scores = np.concatenate([align(items[k:k + 500], passages[k:k + 500]) for k in range(0, len(items), 500)])
+                    ids, item_ids, lows, pair = zip(*found)
+                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(item_ids), pa.array(scores[list(pair)]), pa.array(lows)],
+                                                     ["doc_id", "item_id", "score", "start_word"])
 
     return rows_with(docs, per_doc).join(per_doc, "doc_id").mapInArrow(score, "doc_id long, item_id long, score double, start_word long")
 

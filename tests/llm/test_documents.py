@@ -102,6 +102,19 @@ def test_leaks_found_when_edited(spark):
     assert found[3, 9] < 0.95
 
 
+def test_leaks_found_when_edited_copies_are_common(spark):
+    r = random.Random(9)
+    word = lambda: "".join(r.choice("abcdefgh") for _ in range(4))
+    item = [word() for _ in range(30)]
+    edited = [word() if k % 6 == 5 else w for k, w in enumerate(item)]
+    around = lambda words: " ".join([word() for _ in range(20)] + words + [word() for _ in range(20)])
+    docs = spark.createDataFrame([(0, around(item)), *((k, around(edited)) for k in range(1, 20)), *((k, " ".join(edited)) for k in range(20, 30))],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    found = {x["doc_id"]: x["score"] for x in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == {0: pytest.approx(1), **dict.fromkeys(range(1, 30), pytest.approx((25 - 4 * 0.5) / 30))}
+
+
 def test_quality_of_held_out_documents(spark):
     folder = f"{data_root()}/sf0.1"
     rows = quality.quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
