@@ -29,22 +29,23 @@ def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield first, Hasher(data).spans(starts, ends), before
 
 
-def _seeds(texts: DataFrame, key: str, width: int, passing: np.ndarray | None = None) -> DataFrame:
-    """Every run of ``width`` words of each text and its place, or those that pass a filter."""
+def _seeds(texts: DataFrame, key: str, widths: list[int], passing: np.ndarray | None = None) -> DataFrame:
+    """Every run of as many words as one of ``widths`` of each text and its place, or those that pass a filter."""
     bits = None if passing is None else texts.sparkSession.sparkContext.broadcast(passing)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, before in _words(batch.column(1)):
-                seed, text, place = shingles(hashes, before, width)
-                place = place - before[text]
-                if bits is not None:
-                    mark = (seed % np.uint64(FILTER_BITS)).astype(np.int64)
-                    keep = np.flatnonzero(bits.value[mark >> 3] >> (mark & 7).astype(np.uint8) & 1)
-                    seed, text, place = seed[keep], text[keep], place[keep]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(first + text)), pa.array(seed.view(np.int64)), pa.array(place)],
-                    [key, "seed", "place"])
+                for width in widths:
+                    seed, text, place = shingles(hashes, before, width)
+                    place = place - before[text]
+                    if bits is not None:
+                        mark = (seed % np.uint64(FILTER_BITS)).astype(np.int64)
+                        keep = np.flatnonzero(bits.value[mark >> 3] >> (mark & 7).astype(np.uint8) & 1)
+                        seed, text, place = seed[keep], text[keep], place[keep]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(first + text)), pa.array(seed.view(np.int64)), pa.array(place)],
+                        [key, "seed", "place"])
 
     return texts.mapInArrow(cut, f"{key} long, seed long, place long")
 
@@ -93,16 +94,22 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 4, least: f
     for each pair with a score of at least ``least``; the score is 1 for a
     full copy.
 
-    Items of fewer than ``width`` words are one seed. Null and empty texts,
-    and rows without an id, match nothing. Rows with one id count as one.
+    An edited copy is found if ``width`` words in a row are left of the item
+    anywhere in it; one with every ``width``-th word changed is not, though it
+    may score over ``least``. Items of fewer than ``width`` words are one
+    seed, so they are found wherever all of their words stand in a row. Null
+    and empty texts, and rows without an id, match nothing. Rows with one id
+    count as one.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     items = benchmark.select(F.col(item_col).cast("long").alias("item_id"), F.col("text").cast("string").alias("text")) \
         .where("item_id is not null").dropDuplicates(["item_id"])
-    seeds = stored(_seeds(items, "item_id", width), "item-seeds")
-    hits = stored(_seeds(docs, "doc_id", width, _filter(seeds)).join(seeds.select("seed").distinct(), "seed", "left_semi"), "seed-hits")
+    sizes = stored(_item_words(items), "item-words")
+    short = sizes.select(F.size("words").alias("size")).where(F.col("size").between(1, width - 1)).distinct().collect()
+    seeds = stored(_seeds(items, "item_id", [width]), "item-seeds")
+    found = _seeds(docs, "doc_id", [width, *(r["size"] for r in short)], _filter(seeds))
+    hits = stored(found.join(seeds.select("seed").distinct(), "seed", "left_semi"), "seed-hits")
 
-    sizes = _item_words(items)
     near = hits.join(seeds.withColumnRenamed("place", "offset"), "seed").join(sizes.select("item_id", F.size("words").alias("size")), "item_id")
     start = F.col("place") - F.col("offset")
     windows = near.groupBy("doc_id", "item_id", F.floor(start / F.greatest(F.col("size") / 2, F.lit(1))).alias("part")) \

@@ -115,6 +115,14 @@ def test_leaks_found_when_edited_copies_are_common(spark):
     assert found == {0: pytest.approx(1), **dict.fromkeys(range(1, 30), pytest.approx((25 - 4 * 0.5) / 30))}
 
 
+def test_short_items_found_inside_documents(spark):
+    docs = spark.createDataFrame([(1, "so the Blue, whale sings at night"), (2, "whale blue"), (3, "blue whale"), (4, "a whale of a time"),
+                                  (5, "one two three four five")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "blue whale"), (8, "time"), (9, "two three four")], "item_id long, text string")
+    found = {(x["doc_id"], x["item_id"]): x["score"] for x in decontamination.contaminated(docs, benchmark).collect()}
+    assert found == dict.fromkeys([(1, 7), (3, 7), (4, 8), (5, 9)], pytest.approx(1))
+
+
 def test_quality_of_held_out_documents(spark):
     folder = f"{data_root()}/sf0.1"
     rows = quality.quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("held_out").collect()
