@@ -127,7 +127,9 @@ class Encoder:
     whatever surrounds them. Texts are cut there, and the ids of each stretch
     are kept under its two hashes. New stretches that start with a space go
     to the tokenizer together; the byte lengths of the ids tell where each
-    one ends. When the table is half full it starts anew, which bounds memory.
+    one ends. Added tokens such as an end-of-text mark are never cut, and a
+    stretch with one is encoded alone. When the table is half full it starts
+    anew, which bounds memory.
     """
 
     SLOTS = 1 << 22
@@ -137,7 +139,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [t.content.encode() for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._joins = not any(b" " in token for token in self._added)  # else joined stretches could form one
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
         self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
@@ -181,7 +184,7 @@ class Encoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts one after another, and the number of ids of each text."""
-        starts, inner = _stretches(data, offsets)
+        starts, inner = self._whole_tokens(data, offsets, *_stretches(data, offsets))
         ends = np.append(starts[1:], len(data))
         hasher = Hasher(data)
         keys = hasher.spans(starts, ends) | np.uint64(1)
@@ -205,6 +208,22 @@ class Encoder:
         before = np.concatenate([[0], total])
         return self._ids[take], np.diff(before[np.searchsorted(starts, offsets)])
 
+    def _whole_tokens(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches without the cuts in and right beside added tokens."""
+        text, found = data.tobytes(), []
+        for token in self._added:
+            at = text.find(token)
+            while at >= 0:
+                found.append((at, at + len(token)))
+                at = text.find(token, at + 1)
+        if found:
+            low, high = np.array(sorted(found)).T
+            last = np.searchsorted(low, starts, "right") - 1
+            stay = (last < 0) | (starts > np.maximum.accumulate(high)[last]) | np.isin(starts, offsets)
+            starts, inner = starts[stay], inner[stay]
+            inner[np.searchsorted(starts, low, "right") - 1] = False
+        return starts, inner & self._joins
+
     def _encode_new(self, data, starts, ends, keys, marks, joined, alone) -> None:
         for first in range(0, len(joined), 1 << 16):
             part = joined[first:first + (1 << 16)]

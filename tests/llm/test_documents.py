@@ -86,6 +86,20 @@ def test_token_files_round_trip(spark, docs, texts, scratch):
     assert shard.find(2, 1) == [k for k, t in enumerate(every) if t == 2][1]
 
 
+def test_added_tokens_are_single_ids():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, r = Tokenizer.from_file(path), random.Random(6)
+    parts = ["<|endoftext|>", "<|endoftext|>", "<|endof", "text|>", " ", "  ", "\n", "a", " word", "é", "12", ",", "|", "<"]
+    texts = ["a <|endoftext|> b", "", *("".join(r.choice(parts) for _ in range(r.randint(1, 12))) for _ in range(3000))]
+    encoded = [t.encode() for t in texts]
+    ids, sizes = token_files.Encoder(path).encode(np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)]))
+    want = [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert 50256 in want[0]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
 def test_leaks_found_when_edited(spark):
     r = random.Random(8)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(4))
