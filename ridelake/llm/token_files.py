@@ -129,7 +129,8 @@ class Encoder:
     to the tokenizer together; the byte lengths of the ids tell where each
     one ends. Added tokens such as an end-of-text mark are never cut, and a
     stretch with one is encoded alone. When the table is half full it starts
-    anew, which bounds memory.
+    anew, which bounds memory; long texts are looked up in parts that always
+    fit the other half.
     """
 
     SLOTS = 1 << 22
@@ -189,6 +190,15 @@ class Encoder:
         hasher = Hasher(data)
         keys = hasher.spans(starts, ends) | np.uint64(1)
         marks = _second_hashes(data, starts, ends)
+        step, parts = self.SLOTS // 4, []
+        for k in range(0, max(len(starts), 1), step):
+            parts.append(self._look_up(data, *(each[k:k + step] for each in (starts, ends, keys, marks, inner))))
+        ids, sizes = map(np.concatenate, zip(*parts))
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        return ids, np.diff(before[np.searchsorted(starts, offsets)])
+
+    def _look_up(self, data, starts, ends, keys, marks, inner) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of stretches one after another and the number of ids of each; new ones are encoded first."""
         if self._used > self.SLOTS // 2:
             self._clear()
         slots = self._slots(keys, marks)
@@ -202,11 +212,9 @@ class Encoder:
                 self._add(keys[k:k + 1], marks[k:k + 1], np.array(ids, np.uint32), np.array([len(ids)]))
                 slots[k:] = self._slots(keys[k:], marks[k:])
         sizes = self._size[slots].astype(np.int64)
-        total = np.cumsum(sizes)
-        take = np.repeat(self._at[slots] - (total - sizes), sizes)
+        take = np.repeat(self._at[slots] - (np.cumsum(sizes) - sizes), sizes)
         take += np.arange(len(take))
-        before = np.concatenate([[0], total])
-        return self._ids[take], np.diff(before[np.searchsorted(starts, offsets)])
+        return self._ids[take], sizes
 
     def _whole_tokens(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The stretches without the cuts in and right beside added tokens."""

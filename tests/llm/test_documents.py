@@ -100,6 +100,17 @@ def test_added_tokens_are_single_ids():
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
 
 
+def test_text_with_more_stretches_than_the_table_holds(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files.Encoder, "SLOTS", 64)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["start here", " ".join(map(str, range(1000))), "", "1 2 end"]
+    ids, sizes = token_files.Encoder(path).encode(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)]))
+    want = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
+
+
 def test_leaks_found_when_edited(spark):
     r = random.Random(8)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(4))
