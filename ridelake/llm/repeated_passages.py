@@ -196,7 +196,9 @@ def _snippets(docs: DataFrame, wanted: DataFrame, least: int) -> DataFrame:
                     ["anchor", "digest", "n", "kinds", "snippet"])
 
     per_doc = wanted.groupBy(*KEYS).agg(F.collect_list(F.struct("anchor", "digest", "n", "kinds", "low", "high")).alias("spans"))
-    return rows_with(docs, per_doc).dropDuplicates(KEYS).join(per_doc, KEYS).select("text", "spans").mapInArrow(
+    texts = rows_with(docs, per_doc).dropDuplicates(KEYS).join(per_doc, KEYS).select("text", "spans")
+    no_id = docs.where("doc_id is null").dropDuplicates(["mark"]).join(per_doc.where("doc_id is null").drop("doc_id"), "mark")
+    return texts.union(no_id.select("text", "spans")).mapInArrow(
         cut, "anchor long, digest long, n long, kinds long, snippet binary")
 
 
@@ -265,14 +267,15 @@ def drop_repeated_passages(docs: DataFrame, least: int = 200) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("mark"), text.alias("text"))
     spans = stored(_with_company(stored(_spans(docs, least), "spans")), "shared-spans")
-    kinds = spans.groupBy("anchor", "digest").agg(
-        F.count("*").alias("n"), F.max("own").alias("own"), F.min(F.struct(*KEYS, "low", "high")).alias("one"))
+    one = F.struct(F.isnull("doc_id").alias("no_id"), *KEYS, "low", "high")  # of a row with an id where there is one
+    kinds = spans.groupBy("anchor", "digest").agg(F.count("*").alias("n"), F.max("own").alias("own"), F.min(one).alias("one"))
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
     kinds = stored(kinds.join(anchors, "anchor").where("n > 1 or kinds > 1 or own"), "span-kinds")
 
     alone = kinds.where("kinds = 1 and n > 1").select(
         "anchor", "digest", F.lit(0).alias("first"), (F.col("one.high") - F.col("one.low")).alias("last"))
-    snippets = stored(_snippets(docs, kinds.where("kinds > 1 or n = 1").select("anchor", "digest", "n", "kinds", "one.*"), least), "span-texts")
+    wanted = kinds.where("kinds > 1 or n = 1").select("anchor", "digest", "n", "kinds", "one.*")
+    snippets = stored(_snippets(docs, wanted, least), "span-texts")
     repeats = alone.union(_repeats_in_blocks(snippets.where(F.col("kinds") <= BLOCK_SPANS), least)) \
         .union(_repeats_in_rows(snippets.where(F.col("kinds") > BLOCK_SPANS), least))
     runs = spans.join(repeats, ["anchor", "digest"]).groupBy(F.col("doc_id").alias("of"), F.col("mark").alias("of_mark")).agg(

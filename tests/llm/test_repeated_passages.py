@@ -43,6 +43,17 @@ def test_made_up_texts(spark, monkeypatch, seed, block_spans):
     assert len(got) == len(texts)
 
 
+def test_rows_without_an_id_share_passages(spark):
+    r = random.Random(7)
+    some = lambda n: "".join(r.choice("abcdefgh") for _ in range(n))
+    shared = [some(60) for _ in range(6)]
+    texts = [some(40) + shared[k % 6] + some(40) for k in range(12)] + [some(30) + shared[0] + some(30)]
+    ids = [None] * 6 + list(range(3)) + [None] * 3 + [20]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    got = [(x[0], x[1], x[2], x[3], bytes(x[4])) for x in passages.drop_repeated_passages(docs, least=24).collect()]
+    assert sorted(got, key=repr) == sorted(((k, *row) for k, row in zip(ids, expected(texts, 24))), key=repr)
+
+
 def test_stored_documents(spark):
     docs = spark.read.parquet(f"{data_root()}/sf0.001/documents.parquet")
     rows = docs.collect()
