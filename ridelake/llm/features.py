@@ -50,7 +50,9 @@ def describe(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def bin_edges(statistics: np.ndarray) -> np.ndarray:
-    """Quantiles of each statistic, which bound its bins."""
+    """Quantiles of each statistic, which bound its bins; zeros if there are none."""
+    if not len(statistics):
+        return np.zeros((len(STATISTICS), BINS - 1))
     return np.quantile(statistics, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
 
 

@@ -23,12 +23,15 @@ ITEMS_PER_PART = 1024
 TERM_MARK_BITS = 20
 
 
-def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, hash and count of each distinct term, and the number of terms of each text."""
+def _terms(data: np.ndarray, offsets: np.ndarray, marks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, hash and count of each distinct term with a mark, and the number of all terms of each text."""
     data = TERM_BYTES[data]
     starts, ends, before = words(data, offsets)
     hashes = Hasher(data).spans(starts, ends).view(np.int64)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
+    if marks is not None:
+        keep = marks[hashes.view(np.uint64) >> np.uint64(64 - TERM_MARK_BITS)]
+        text, hashes = text[keep], hashes[keep]
     order = np.lexsort((hashes, text))
     text, hashes = text[order], hashes[order]
     new = np.ones(len(text), bool)
@@ -50,10 +53,7 @@ def count_terms(rows: DataFrame, marks: np.ndarray | None = None) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in pieces(batch.column("text")):
-                text, hashes, times, length = _terms(data, offsets)
-                if shared.value is not None:
-                    keep = shared.value[hashes.view(np.uint64) >> np.uint64(64 - TERM_MARK_BITS)]
-                    text, hashes, times = text[keep], hashes[keep], times[keep]
+                text, hashes, times, length = _terms(data, offsets, shared.value)
                 at = pa.array(np.searchsorted(text, np.arange(len(length) + 1)), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(first, len(length)), pa.array(length), pa.ListArray.from_arrays(at, hashes),
@@ -102,39 +102,40 @@ class PostingLists:
         range is split at the document with the highest impact, which is
         scored, until no range left can reach the best documents so far.
         """
-        base = terms * self.n
-        first, end = np.searchsorted(self.key, base)[None, :], np.searchsorted(self.key, base + self.n)[None, :]
+        base, weights = (terms * self.n)[:, None], weights[:, None]
+        # One row for each term and one column for each range; ranges stay in order, which keeps look-ups close together.
+        first, end = np.searchsorted(self.key, base), np.searchsorted(self.key, base + self.n)
         low = np.zeros(1, np.int64)
         top = self.highest(first, end)
-        bound = ((top >> 32) * weights).sum(1)
+        bound = ((top >> 32) * weights).sum(0)
         found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        width = max(1, 16384 // len(terms))
+        width = max(1, 8192 // len(terms))
         while len(bound):
-            if len(bound) > width:
-                chosen = np.argpartition(-bound, width)[:width]
-                rest = np.ones(len(bound), bool)
-                rest[chosen] = False
-            else:
-                chosen, rest = slice(None), np.zeros(len(bound), bool)
-            f, e, t, l = first[chosen], end[chosen], top[chosen], low[chosen]
-            peak = np.take_along_axis(t, ((t >> 32) * weights).argmax(1)[:, None], 1)[:, 0] & 0xFFFFFFFF
+            chosen = np.sort(np.argpartition(-bound, width)[:width]) if len(bound) > width else np.arange(len(bound))
+            f, e, t = first[:, chosen], end[:, chosen], top[:, chosen]
+            peak = t[((t >> 32) * weights).argmax(0), np.arange(len(chosen))] & 0xFFFFFFFF
             document = self.key[peak] % self.n
-            key = base + document[:, None]
-            at = np.searchsorted(self.key, key)
-            there = (at < e) & (self.key[np.minimum(at, len(self.key) - 1)] == key)
-            score = (np.where(there, self.impact[np.minimum(at, len(self.key) - 1)], 0) * weights).sum(1)
-            found, scores = np.concatenate([found, document]), np.concatenate([scores, score])
+            key = base + document
+            at = np.searchsorted(self.key, key.ravel()).reshape(key.shape)
+            there = at < e
+            there[there] = self.key[at[there]] == key[there]
+            score = np.zeros(key.shape, np.int64)
+            score[there] = self.impact[at[there]]
+            found, scores = np.concatenate([found, document]), np.concatenate([scores, (score * weights).sum(0)])
             order = np.lexsort((found, -scores))[:most]
             found, scores = found[order], scores[order]
-            first, end = np.concatenate([first[rest], f, at + there]), np.concatenate([end[rest], at, e])
-            low = np.concatenate([low[rest], l, document + 1])
-            new = self.highest(first[-2 * len(f):], end[-2 * len(f):])
-            top = np.concatenate([top[rest], new])
-            bound = np.concatenate([bound[rest], ((new >> 32) * weights).sum(1)])
+            # The part before the document takes the place of the range, the part after it is inserted behind.
+            end[:, chosen] = at
+            left = self.highest(f, at)
+            top[:, chosen], bound[chosen] = left, ((left >> 32) * weights).sum(0)
+            right = self.highest(at + there, e)
+            first, end, top = (np.insert(x, chosen + 1, y, axis=1) for x, y in ((first, at + there), (end, e), (top, right)))
+            low = np.insert(low, chosen + 1, document + 1)
+            bound = np.insert(bound, chosen + 1, ((right >> 32) * weights).sum(0))
             keep = bound > 0
             if len(found) == most:
                 keep &= (bound > scores[-1]) | (bound == scores[-1]) & (low < found[-1])
-            first, end, low, top, bound = first[keep], end[keep], low[keep], top[keep], bound[keep]
+            first, end, top, low, bound = first[:, keep], end[:, keep], top[:, keep], low[keep], bound[keep]
         return found[scores > 0], scores[scores > 0]
 
 

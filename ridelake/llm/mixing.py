@@ -10,25 +10,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.features import N_FEATURES, bin_edges, describe, vectors
-from ridelake.llm.quality import training_sample
 from ridelake.llm.storage import stored
 from ridelake.llm.text import pieces
+from ridelake.llm.training import Examples, training_examples
 from ridelake.sources.tables import read_table
 
 #: Most labelled documents that the domain classifier learns from.
 TRAINING_ROWS = 4_000
+#: Labelled documents of one step of its training.
+BATCH_ROWS = 1_000
 
 
-def _train(texts: pa.Array, domain: np.ndarray, n_domains: int, epochs: int = 30) -> tuple[np.ndarray, np.ndarray]:
+def _train(examples: Examples, domain: np.ndarray, n_domains: int, epochs: int = 30) -> tuple[np.ndarray, np.ndarray]:
     """Bin edges and weights of a softmax classifier over words and structure of a text."""
-    described = [describe(data, offsets) for _, data, offsets in pieces(texts)]
-    edges = bin_edges(np.concatenate([d[3] for d in described]))
-    batches, done = [], 0
-    for d in described:
-        row, feature, value = vectors(d, edges)
-        n = len(d[3])
-        batches.append((row, feature, value, np.eye(n_domains)[domain[done:done + n]]))
-        done += n
+    edges = bin_edges(examples.statistics)
+    row, feature, value = examples.vectors(edges)
+    batches = []
+    for first in range(0, len(domain), BATCH_ROWS):
+        target = np.eye(n_domains)[domain[first:first + BATCH_ROWS]]
+        part = slice(*np.searchsorted(row, [first, first + len(target)]))
+        batches.append((row[part] - first, feature[part], value[part], target))
     weights, steps = np.zeros((N_FEATURES, n_domains)), np.full((N_FEATURES, n_domains), 1e-2)
     for _ in range(epochs):
         for row, feature, value, target in batches:
@@ -55,12 +56,10 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING
     ``n_tokens`` and the array ``posterior``, and the domains in its order.
     Without any labelled document, all belong to one domain, ``unknown``.
     """
-    texts, names = training_sample(docs, labelled, "domain", rows)
-    if not len(names):
-        texts, names = pa.array([""]), np.array(["unknown"])
-    domains = sorted(set(names.tolist()))
+    examples = training_examples(docs, labelled, "domain", rows)
+    domains = sorted(set(examples.labels.tolist())) or ["unknown"]
     model = docs.sparkSession.sparkContext.broadcast(
-        _train(texts, np.searchsorted(domains, names), len(domains)))
+        _train(examples, np.searchsorted(domains, examples.labels), len(domains)))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges, weights = model.value
@@ -123,6 +122,8 @@ def mixing_rates(docs: DataFrame, labelled: DataFrame, weights: dict[str, float]
     if docs.isEmpty():
         return docs.sparkSession.createDataFrame([], schema)
     judged, domains = domain_posteriors(docs, labelled)
+    if weights and (unknown := sorted(set(weights) - set(domains))):
+        raise ValueError(f"no labelled document belongs to {', '.join(unknown)}")
     judged = stored(judged, "domain-posteriors")
     now = np.array([x or 0.0 for x in judged.agg(
         *(F.sum(F.col("n_tokens") * F.col("posterior")[i]) for i in range(len(domains)))).first()])

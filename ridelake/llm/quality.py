@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.features import N_FEATURES, bin_edges, describe, vectors
 from ridelake.llm.text import pieces
+from ridelake.llm.training import Examples, training_examples
 from ridelake.sources.tables import read_table
 
 #: Most labelled documents that a model learns from; they are chosen by a hash of their id.
@@ -40,28 +41,23 @@ class FactorisationMachine:
         return self.bias + np.add.reduceat(self.weights[feature] * value, first) + pairs.sum(1) / 2
 
 
-def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0.1, decay: float = 2e-5) -> FactorisationMachine:
-    """Fit a model to texts with labels 0 and 1 by stochastic gradients with adaptive steps.
+def train(examples: Examples, epochs: int = 12, rate: float = 0.1, decay: float = 2e-5) -> FactorisationMachine:
+    """Fit a model to examples with labels 0 and 1 by stochastic gradients with adaptive steps.
 
-    Without any text, or with one label only, the model gives every text the
-    smoothed share of label 1.
+    Without any example, or with one label only, the model gives every text
+    the smoothed share of label 1.
     """
+    labels = examples.labels
     share = (labels.sum() + 1) / (len(labels) + 2)
-    described = [describe(data, offsets) for _, data, offsets in pieces(texts)]
-    statistics = np.concatenate([d[3] for d in described]) if described else np.zeros((1, describe(
-        np.zeros(0, np.uint8), np.zeros(1, np.int64))[3].shape[1]))
     random = np.random.default_rng(7)
-    model = FactorisationMachine(bin_edges(statistics), float(np.log(share / (1 - share))),
+    edges = bin_edges(examples.statistics)
+    model = FactorisationMachine(edges, float(np.log(share / (1 - share))),
                                  np.zeros(N_FEATURES), random.normal(0, 0.02, (N_FEATURES, FACTORS)))
     if len(np.unique(labels)) < 2:
         model.factors[:] = 0
         return model
-    parts, done = [], 0
-    for d in described:
-        row, feature, value = vectors(d, model.edges)
-        parts.append((row + done, feature, value))
-        done += len(d[3])
-    row, feature, value = (np.concatenate(x) for x in zip(*parts))
+    row, feature, value = examples.vectors(edges)
+    done = len(labels)
     starts = np.searchsorted(row, np.arange(done + 1))
     steps_w, steps_v = np.full(N_FEATURES, 1e-2), np.full((N_FEATURES, FACTORS), 1e-2)
     for _ in range(epochs):
@@ -87,15 +83,6 @@ def train(texts: pa.Array, labels: np.ndarray, epochs: int = 12, rate: float = 0
     return model
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most ``rows`` labelled documents, the first by a hash of their id."""
-    chosen = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label")) \
-        .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    table = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").toArrow()
-    table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return table.column("text"), np.array(table.column("label").to_pylist())
-
-
 def held_out(doc_id: F.Column) -> F.Column:
     """A fifth of all ids, from which no model learns."""
     return F.crc32(doc_id.cast("string")) % 5 == 0
@@ -108,7 +95,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     null, or without a document, are left out; without any labels, all scores
     are one half.
     """
-    return train(*training_sample(docs, labels.where(~held_out(F.col("doc_id"))), label_col, rows))
+    return train(training_examples(docs, labels.where(~held_out(F.col("doc_id"))), label_col, rows))
 
 
 def _scores(model: FactorisationMachine, texts: pa.Array) -> np.ndarray:
