@@ -39,9 +39,11 @@ def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Repeat documents of the rarer languages until their shares are met; none is dropped."""
     labelled = mixing.language_labels(docs, read_table(spark, sf_dir, "labels"))
     rates = mixing.mixing_rates(docs, labelled, keep_all=True).select("doc_id", "rate").dropDuplicates(["doc_id"])
-    more = rates.select("doc_id", mixing.copies(F.col("rate"), F.col("doc_id")).alias("times")).where("times != 1")
-    times = F.greatest(F.coalesce("times", F.lit(1)), F.lit(1))
-    return docs.join(more, "doc_id", "left").withColumn("times", F.explode(F.array_repeat(F.lit(0), times))).select(docs.columns)
+    # The name must not be that of a column of the documents.
+    times = "times" + "_" * max(map(len, docs.columns))
+    more = rates.select("doc_id", mixing.copies(F.col("rate"), F.col("doc_id")).alias(times)).where(F.col(times) > 1)
+    repeats = F.array_repeat(F.lit(0), F.coalesce(times, F.lit(1)))
+    return docs.join(more, "doc_id", "left").withColumn(times, F.explode(repeats)).select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
