@@ -16,12 +16,15 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.parts import parts_for
 from ridelake.llm.storage import stored
 from ridelake.session import fresh_dir
 from ridelake.sources.tables import read_table
 
 FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
+#: Decompressed records that one task reads.
+READ_BYTES = 1 << 26
 #: A payload of at least one page in this many is looked up by broadcast; there are never more such payloads.
 COMMON = 1000
 #: Magic numbers of a Zstandard frame that decoders skip, and of a seek table.
@@ -203,7 +206,9 @@ def read_archives(spark: SparkSession, folder: str, record_ids: DataFrame | None
     index = spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
     if record_ids is not None:
         index = index.join(record_ids.select("record_id").distinct(), "record_id", "left_semi")
-    frames = index.groupBy("archive", "frame").agg(F.collect_list(F.struct("start", "size")).alias("places"))
+    size = index.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    frames = index.repartition(parts_for(size, READ_BYTES), "archive", "frame") \
+        .groupBy("archive", "frame").agg(F.collect_list(F.struct("start", "size")).alias("places"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = FileSystem.from_uri(folder)
