@@ -22,16 +22,18 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake import schemas
 from ridelake.plans.clicks import count_message
 from ridelake.session import fresh_dir, use_utc
 from ridelake.sinks import jdbc
+from ridelake.sinks.merge import BATCH, merge_batch
 from ridelake.sources.feeds import quarantined_clicks
 from ridelake.sources.streams import read_table_stream, read_topic
 from ridelake.streaming import jobs
-from ridelake.streaming.runner import start_file_sink, start_foreach_batch, start_topic_sink
+from ridelake.streaming.runner import keyed_state, start_file_sink, start_foreach_batch, start_topic_sink
 
 
 def click_count_app(spark: SparkSession, brokers: str, input_topic: str = "input",
@@ -62,8 +64,9 @@ def long_ride_app(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     """Ride events arriving as files -> alerts for rides still open two hours after start."""
     use_utc(spark)
     events = read_table_stream(spark, source_dir, schemas.RIDE_EVENT)
-    return start_file_sink(jobs.long_ride_alerts(events), out_dir, checkpoint_dir,
-                           available_now=available_now, processing_time="10 seconds")
+    with keyed_state(spark):
+        return start_file_sink(jobs.long_ride_alerts(events), out_dir, checkpoint_dir,
+                               available_now=available_now, processing_time="10 seconds")
 
 
 def hourly_fare_app(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
@@ -95,11 +98,28 @@ def geofence_app(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_
 
 def start_cell_app(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                    available_now: bool = False) -> StreamingQuery:
-    """Ride events arriving as files -> ride starts per grid cell and closed event-time hour."""
+    """Ride events arriving as files -> ride starts per grid cell and event-time hour.
+
+    Each micro-batch merges its STARTs into ``out_dir/starts`` and appends the
+    counts of those that are new to ``out_dir/counts``, so a START counts once
+    however late or often it comes. ``start_cell_counts`` adds the counts up.
+    """
     use_utc(spark)
-    events = read_table_stream(spark, source_dir, schemas.RIDE_EVENT)
-    return start_file_sink(jobs.hourly_start_cells(events), out_dir, checkpoint_dir,
-                           available_now=available_now, processing_time="10 seconds")
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        new = merge_batch(batch, batch_id, f"{out_dir}/starts", ["rideId"])
+        new.groupBy("window_start", "cell_id").agg(F.count(F.lit(1)).alias("rides")) \
+            .write.mode("overwrite").parquet(f"{out_dir}/counts/{BATCH}={batch_id}")
+
+    starts = jobs.city_starts(read_table_stream(spark, source_dir, schemas.RIDE_EVENT))
+    return start_foreach_batch(starts, count, checkpoint_dir, mode="append", available_now=available_now,
+                               processing_time="10 seconds")
+
+
+def start_cell_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Ride starts per hour and grid cell, as far as ``start_cell_app`` has come."""
+    counts = spark.read.schema("window_start timestamp, cell_id int, rides long").parquet(f"{out_dir}/counts")
+    return counts.groupBy("window_start", "cell_id").agg(F.sum("rides").alias("rides"))
 
 
 def ride_ingest_app(spark: SparkSession, source_dir: str, out_dir: str, quarantine_dir: str,
@@ -107,8 +127,8 @@ def ride_ingest_app(spark: SparkSession, source_dir: str, out_dir: str, quaranti
     """Ride events arriving as files -> clean events by date; invalid ones with a reason to quarantine."""
     use_utc(spark)
     events = read_table_stream(spark, source_dir, schemas.RIDE_EVENT)
-    return _ingest(jobs.clean_ride_events(events), jobs.ride_event_rejects(events), out_dir, quarantine_dir,
-                   checkpoint_dir, available_now)
+    return _ingest(jobs.clean_ride_events(events), ["rideId", "isStart"], jobs.ride_event_rejects(events), out_dir,
+                   quarantine_dir, checkpoint_dir, available_now)
 
 
 def fare_ingest_app(spark: SparkSession, source_dir: str, out_dir: str, quarantine_dir: str,
@@ -116,14 +136,19 @@ def fare_ingest_app(spark: SparkSession, source_dir: str, out_dir: str, quaranti
     """Fares arriving as files -> clean fares by date; invalid ones with a reason to quarantine."""
     use_utc(spark)
     fares = read_table_stream(spark, source_dir, schemas.FARE)
-    return _ingest(jobs.clean_fare_stream(fares), jobs.fare_rejects(fares), out_dir, quarantine_dir,
+    return _ingest(jobs.clean_fare_stream(fares), ["rideId"], jobs.fare_rejects(fares), out_dir, quarantine_dir,
                    checkpoint_dir, available_now)
 
 
-def _ingest(clean: DataFrame, rejects: DataFrame, out_dir: str, quarantine_dir: str, checkpoint_dir: str,
-            available_now: bool) -> list[StreamingQuery]:
-    return [start_file_sink(clean, out_dir, f"{checkpoint_dir}/clean", available_now=available_now,
-                            processing_time="10 seconds", partition_by="event_date"),
+def _ingest(clean: DataFrame, keys: list[str], rejects: DataFrame, out_dir: str, quarantine_dir: str,
+            checkpoint_dir: str, available_now: bool) -> list[StreamingQuery]:
+    """Merge clean rows by key, so that none is lost or doubled however late it comes."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, out_dir, keys)
+
+    return [start_foreach_batch(clean, merge, f"{checkpoint_dir}/clean", mode="append", available_now=available_now,
+                                processing_time="10 seconds"),
             start_file_sink(rejects, quarantine_dir, f"{checkpoint_dir}/rejects", available_now=available_now,
                             processing_time="10 seconds")]
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridelake import schemas
 from ridelake.plans.clicks import clicks_per_window
 from ridelake.session import fresh_dir, use_utc
+from ridelake.sinks.merge import read_merged
 from ridelake.sources.feeds import valid_clicks
 from ridelake.sources.streams import read_table_stream
 from ridelake.sources.tables import table_path
@@ -38,14 +39,14 @@ def run_ride_ingest(spark: SparkSession, source: str, out_dir: str, rejects_dir:
     """Clean events to a table partitioned by event_date; invalid rows with a reason to quarantine."""
     for query in apps.ride_ingest_app(spark, source, out_dir, rejects_dir, checkpoint_dir, available_now=True):
         finish(query)
-    return spark.read.parquet(out_dir)
+    return read_merged(spark, out_dir, jobs.clean_ride_events(spark.createDataFrame([], schemas.RIDE_EVENT)))
 
 
 def run_fare_ingest(spark: SparkSession, source: str, out_dir: str, rejects_dir: str,
                     checkpoint_dir: str) -> DataFrame:
     for query in apps.fare_ingest_app(spark, source, out_dir, rejects_dir, checkpoint_dir, available_now=True):
         finish(query)
-    return spark.read.parquet(out_dir)
+    return read_merged(spark, out_dir, jobs.clean_fare_stream(spark.createDataFrame([], schemas.FARE)))
 
 
 def run_arrival_counts(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
@@ -102,20 +103,43 @@ def city_border_crossings(spark: SparkSession, base_dir: str) -> DataFrame:
 def ride_event_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     out, rejects, ck = _dirs(spark, "ride-ingest")
-    df = run_ride_ingest(spark, table_path(base_dir, "ride_events"), out, rejects, ck)
-    return df.select("rideId", "isStart", "startTime", "end_time", "startLon", "startLat", "endLon",
-                     "endLat", "passengerCnt", "taxiId", "driverId", "event_time", "event_date")
+    return run_ride_ingest(spark, table_path(base_dir, "ride_events"), out, rejects, ck)
 
 
 def fare_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     out, rejects, ck = _dirs(spark, "fare-ingest")
-    df = run_fare_ingest(spark, table_path(base_dir, "ride_fares"), out, rejects, ck)
-    return df.select("rideId", "taxiId", "driverId", "startTime", "payment_type", "tip", "tolls",
-                     "total_fare", "event_date")
+    return run_fare_ingest(spark, table_path(base_dir, "ride_fares"), out, rejects, ck)
+
+
+def stream_cell_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ride starts per hour and grid cell; final result of the catch-up run."""
+    use_utc(spark)
+    out, _, ck = _dirs(spark, "start-cells")
+    finish(apps.start_cell_app(spark, table_path(base_dir, "ride_events"), out, ck, available_now=True))
+    return apps.start_cell_counts(spark, out)
 
 
 def click_counts_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     out, _, ck = _dirs(spark, "click-arrival")
     return run_arrival_counts(spark, table_path(base_dir, "click_feed"), out, ck)
+
+
+def read_open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Windows that a stopped click count has not published yet, with their counts so far.
+
+    Reads the state in the job's checkpoint and changes nothing there. A job
+    that never finished a micro-batch has no state, which is an error.
+    """
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    return state.select("key.window.start", "key.window.end", "key.page", "value.count").toDF(
+        "window_start", "window_end", "page", "count")
+
+
+def open_click_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count the stored clicks, stop, and show the windows that are still open."""
+    use_utc(spark)
+    out, _, ck = _dirs(spark, "open-windows")
+    finish(start_file_sink(jobs.click_counts(read_table_stream(spark, table_path(base_dir, "click_feed"), schemas.CLICK_MESSAGE)), out, ck))
+    return read_open_windows(spark, ck)

@@ -26,6 +26,18 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+@contextmanager
+def keyed_state(spark: SparkSession):
+    """Let queries started inside the block keep state with timers, for which Spark needs its RocksDB store."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
+
+
 def start_file_sink(stream: DataFrame, out_dir: str, checkpoint_dir: str, fmt: str = "parquet",
                     mode: str = "append", available_now: bool = True,
                     processing_time: str | None = None, partition_by: str | None = None,

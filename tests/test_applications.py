@@ -30,7 +30,7 @@ def test_start_cells_restart_counts_over_both_runs(spark, scratch):
                               [ev(-1, True, FAR, EPOCH)]]):
         put(spark, f"{scratch}/in", n, rows, schemas.RIDE_EVENT)
         finish(apps.start_cell_app(spark, f"{scratch}/in/*/*.parquet", f"{scratch}/out", f"{scratch}/ck", available_now=True))
-    assert [(r.window_start, r.rides) for r in spark.read.parquet(f"{scratch}/out").collect()] == [(T0, 2)]
+    assert [(r.window_start, r.rides) for r in apps.start_cell_counts(spark, f"{scratch}/out").where("window_start < '2100-01-01'").collect()] == [(T0, 2)]
 
 
 def test_ride_ingest_restart_drops_copies_of_the_first_run(spark, scratch):

@@ -14,7 +14,7 @@ from ridelake import schemas
 from ridelake.sinks import jdbc
 from ridelake.sources.streams import read_table_stream
 from ridelake.streaming import jobs
-from ridelake.streaming.runner import finish, start_file_sink, start_foreach_batch
+from ridelake.streaming.runner import finish, keyed_state, start_file_sink, start_foreach_batch
 from tests.conftest import as_bag
 
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
@@ -42,7 +42,9 @@ def test_long_ride_alerts_by_event_time(spark, scratch):
     put(spark, src, 2, [ev(2, False, T0, T0 + 121 * m)], schemas.RIDE_EVENT)
     put(spark, src, 3, [ev(-1, True, FAR, EPOCH), ev(-1, False, FAR, FAR)], schemas.RIDE_EVENT)
     events = read_table_stream(spark, f"{src}/*/*.parquet", schemas.RIDE_EVENT, 1)
-    finish(start_file_sink(jobs.long_ride_alerts(events), f"{scratch}/out", f"{scratch}/ck"))
+    with keyed_state(spark):
+        query = start_file_sink(jobs.long_ride_alerts(events), f"{scratch}/out", f"{scratch}/ck")
+    finish(query)
     alerts = spark.read.parquet(f"{scratch}/out").where("rideId >= 0")
     assert sorted(r["rideId"] for r in alerts.collect()) == [2, 3, 6]
 
