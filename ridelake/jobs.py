@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.plans import clicks, distance, fares, inputs, rides, spend, trips
@@ -73,6 +73,12 @@ def upsert_spend_report(spark: SparkSession, tables: str, url: str, table: str =
     jdbc.upsert(spend.hourly_spend(valid_transactions(feed)), url, table, spend.REPORT_KEY, properties)
 
 
+def bucket_rides(spark: SparkSession, tables: str, out_dir: str, buckets: int = 200) -> tuple[DataFrame, DataFrame]:
+    """Store ride events and fares dealt by ride id, so that jobs that match them need no shuffle."""
+    return (files.write_bucketed(inputs.ride_events(spark, tables), "ride_events_by_ride", f"{out_dir}/ride_events", "rideId", buckets),
+            files.write_bucketed(inputs.ride_fares(spark, tables), "ride_fares_by_ride", f"{out_dir}/ride_fares", "rideId", buckets))
+
+
 def export_lines(spark: SparkSession, tables: str, out_dir: str) -> None:
     """Ride events and fares as comma-separated text lines, written in parallel."""
     files.write_text_lines(rides.event_lines(inputs.ride_events(spark, tables)), f"{out_dir}/ride_events")

@@ -49,6 +49,17 @@ def write_partitioned(df: DataFrame, out_dir: str, partition_col: str,
        .parquet(out_dir))
 
 
+def write_bucketed(df: DataFrame, table: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store a table dealt into buckets by ``key``; returns it as the session's table of that name.
+
+    Tables with equally many buckets join and group on the key without a
+    shuffle. The number of buckets fixes the tasks of such a join.
+    """
+    (df.repartition(buckets, key).write.mode("overwrite").option("path", path)
+       .bucketBy(buckets, key).sortBy(key).saveAsTable(table))
+    return df.sparkSession.table(table)
+
+
 def preview(df: DataFrame, rows: int = 20) -> None:
     """Print a bounded preview; only ``rows`` rows reach the driver."""
     df.show(rows, truncate=False)
