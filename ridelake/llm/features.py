@@ -6,6 +6,8 @@ import numpy as np
 
 from ridelake.llm.text import LOWER, Hasher, words
 
+#: Texts are described in runs of about this many bytes; the numbers in between take fifty times the memory.
+RUN_BYTES = 1 << 18
 #: Hashed words take the first indexes, bins of the statistics those after them.
 WORD_BITS = 16
 BINS = 12

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.features import N_FEATURES, bin_edges, describe, vectors
+from ridelake.llm.features import N_FEATURES, RUN_BYTES, bin_edges, describe, vectors
 from ridelake.llm.storage import stored
 from ridelake.llm.text import pieces
 from ridelake.llm.training import Examples, training_examples
@@ -64,7 +64,7 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges, weights = model.value
         for batch in batches:
-            for first, data, offsets in pieces(batch.column("text")):
+            for first, data, offsets in pieces(batch.column("text"), RUN_BYTES):
                 described = describe(data, offsets)
                 posterior = _softmax(_sums(weights, *vectors(described, edges)))
                 n_words = np.rint(np.expm1(described[3][:, 1])).astype(np.int64)

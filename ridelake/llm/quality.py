@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.llm.features import N_FEATURES, bin_edges, describe, vectors
+from ridelake.llm.features import N_FEATURES, RUN_BYTES, bin_edges, describe, vectors
 from ridelake.llm.text import pieces
 from ridelake.llm.training import Examples, training_examples
 from ridelake.sources.tables import read_table
@@ -99,7 +99,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
 
 
 def _scores(model: FactorisationMachine, texts: pa.Array) -> np.ndarray:
-    odds = [model.scores(*vectors(describe(data, offsets), model.edges)) for _, data, offsets in pieces(texts)]
+    odds = [model.scores(*vectors(describe(data, offsets), model.edges)) for _, data, offsets in pieces(texts, RUN_BYTES)]
     return 1 / (1 + np.exp(-np.clip(np.concatenate(odds), -30, 30))) if odds else np.zeros(0)
 
 

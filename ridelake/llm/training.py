@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.features import STATISTICS, describe, vectors
+from ridelake.llm.features import STATISTICS, RUN_BYTES, describe, vectors
 from ridelake.llm.storage import stored
 from ridelake.llm.text import pieces
 
@@ -36,7 +36,7 @@ class Examples:
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, data, offsets in pieces(batch.column("text")):
+        for first, data, offsets in pieces(batch.column("text"), RUN_BYTES):
             text, index, weight, statistics = describe(data, offsets)
             n = len(statistics)
             at = pa.array(np.searchsorted(text, np.arange(n + 1)), pa.int32())
