@@ -1,6 +1,6 @@
 """Batch marts over the trip fact table: boroughs, hours, distance statistics.
 
-Zones are a 265-row dimension, broadcast after a size check, so trips never
+Zones are a small dimension that Spark broadcasts by its size, so trips never
 shuffle for the join; every count aggregates partially on each executor, so
 only (group, partial count) pairs cross the network even when one zone holds
 a large share of all trips.
@@ -142,8 +142,7 @@ def fare_rate_outliers(trips: DataFrame, zones: DataFrame, threshold: float = 3.
     deviations from the mean of their pickup borough and UTC hour of day.
 
     Group statistics aggregate partially and have one row per (borough,
-    hour); they are broadcast back to the trips after a row-count check
-    (otherwise joined by shuffle with adaptive skew splitting). Groups with
+    hour), and Spark joins them back to the trips by their size. Groups with
     fewer than two trips or no spread flag nothing.
     """
     valid = valid_trip_filter(trips.select(
