@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.llm.storage import stored
 from ridelake.sources.tables import read_table
 
+#: A key with more than this share of all frequent lines is dealt to several tasks.
+HOT_SHARE = 1e-4
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -25,6 +28,12 @@ def _line_keys(text: Column) -> Column:
     return F.transform(F.split(_lower_ascii(text), "\n", -1), key)
 
 
+def _shares(frequent: DataFrame) -> DataFrame:
+    """In how many parts the lines of each key are dealt: one for each ``HOT_SHARE`` of all frequent lines."""
+    total = frequent.agg(F.sum("n")).first()[0] or 1
+    return frequent.select("key", F.ceil(F.col("n") / F.lit(total * HOT_SHARE)).cast("int").alias("parts"))
+
+
 def drop_frequent_lines(docs: DataFrame, least_docs: int = 10,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop every line whose key at least ``least_docs`` documents contain.
@@ -33,26 +42,31 @@ def drop_frequent_lines(docs: DataFrame, least_docs: int = 10,
     space at its ends and with A-Z in lower case; lines with an empty key
     always stay. A key counts once per document, however often it occurs
     there. Returns ``doc_id``, ``n_lines`` (before dropping), ``n_dropped``
-    and ``text``, the other lines in their order.
+    and ``text``, the other lines in their order, for every row.
 
-    A null or empty text is one empty line. Each row counts as a document;
-    rows with one id, or without any, get what is frequent in all rows of
-    that id dropped, which is the same lines, as dropping depends on the key
-    alone.
+    A null or empty text is one empty line. Rows with one id are one
+    document, so that a document delivered ten times makes no line frequent.
+    Rows without an id are different documents if their texts differ.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    lines = docs.select("doc_id", F.explode(F.array_compact(F.array_distinct(_line_keys(F.col("text"))))).alias("key"))
-    frequent = lines.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") >= least_docs).select("key")
-    hits = lines.join(frequent, "key", "left_semi").groupBy(F.col("doc_id").alias("of")).agg(
-        F.collect_set("key").alias("frequent"))
-    marked = docs.join(hits, F.col("doc_id").eqNullSafe(F.col("of")), "left").withColumn("lines", F.split("text", "\n", -1))
-    kept = F.when(F.col("frequent").isNull(), F.col("lines")).otherwise(F.transform(F.filter(
-        F.arrays_zip("lines", _line_keys(F.col("text")).alias("keys")),
-        lambda x: ~F.coalesce(F.array_contains(F.col("frequent"), x["keys"]), F.lit(False))), lambda x: x["lines"]))
-    return marked.withColumn("kept", kept).select(
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")) \
+        .withColumn("text_hash", F.xxhash64("text"))
+    lines = docs.select("doc_id", "text_hash", F.posexplode(_line_keys(F.col("text"))).alias("position", "key")).where("key is not null")
+    document = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_hash")))
+    frequent = stored(lines.groupBy("key").agg(F.count_distinct(document).alias("n")).where(F.col("n") >= least_docs), "frequent-lines")
+    shares = _shares(frequent)
+    # At most 1 / HOT_SHARE keys have more than one part.
+    dealt = lines.join(F.broadcast(shares.where("parts > 1")), "key", "left").withColumn(
+        "part", F.pmod("text_hash", F.coalesce("parts", F.lit(1))).cast("int"))
+    every_part = shares.select("key", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    dropped = dealt.join(every_part, ["key", "part"], "left_semi").groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
+        F.collect_set("position").alias("dropped"))
+    marked = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_text")), "left") \
+        .select("doc_id", F.split("text", "\n", -1).alias("lines"), "dropped")
+    stays = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.coalesce("dropped", F.array().cast("array<int>")))
+    return marked.select(
         "doc_id", F.size("lines").cast("long").alias("n_lines"),
-        (F.size("lines") - F.size("kept")).cast("long").alias("n_dropped"),
-        F.array_join("kept", "\n").alias("text"))
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.array_join(F.transform(stays, lambda k: F.get("lines", k)), "\n").alias("text"))
 
 
 def frequent_line_report(spark: SparkSession, sf_dir: str) -> DataFrame:
