@@ -20,7 +20,8 @@ from ridelake.sources.tables import read_table
 LOCAL = "A-Za-z0-9._%+-"
 BASE_PATTERNS = {
     "email": rf"(?:\G|(?<![{LOCAL}]))[{LOCAL}]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
-    "ip": r"[0-9]++(?:\.[0-9]+){3}",
+    # Nothing that fails from the first digit of a run succeeds from a later one.
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[\x20-]?[0-9]){15,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
