@@ -18,7 +18,7 @@ from ridelake.sinks.merge import read_merged
 from ridelake.sources.feeds import valid_clicks
 from ridelake.sources.streams import read_table_stream
 from ridelake.sources.tables import table_path
-from ridelake.streaming import apps, jobs
+from ridelake.streaming import apps, jobs, spikes
 from ridelake.streaming.runner import finish, start_file_sink
 
 
@@ -126,6 +126,15 @@ def click_counts_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     return run_arrival_counts(spark, table_path(base_dir, "click_feed"), out, ck)
 
 
+def payment_spike_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments far above their account's average of the day before; final result of the catch-up run."""
+    use_utc(spark)
+    out, _, ck = _dirs(spark, "payment-spikes")
+    messages = read_table_stream(spark, table_path(base_dir, "transaction_feed"), schemas.TRANSACTION_MESSAGE)
+    finish(spikes.payment_spike_app(spark, messages, out, ck, available_now=True))
+    return spikes.current_alerts(spark, out)
+
+
 def read_open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Windows that a stopped click count has not published yet, with their counts so far.
 
