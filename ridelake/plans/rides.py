@@ -422,3 +422,18 @@ WITH ride AS (
 SELECT rideId, CASE WHEN from_city THEN 'OUT' ELSE 'IN' END AS crossing, startTime, endTime, taxiId, driverId
 FROM ride WHERE from_city <> to_city
 """
+
+BOROUGH_REVENUE_SQL = f"""
+WITH r AS (
+  SELECT rideId, date_trunc('hour', startTime) AS window_start,
+         CASE WHEN {_START_BOX} THEN {_CELL.format(lon="startLon", lat="startLat")} END AS cell_id
+  FROM (SELECT DISTINCT rideId, startTime, startLon, startLat FROM ride_events WHERE isStart)
+), f AS (
+  SELECT DISTINCT rideId, CAST(round(CAST(CAST(totalFare AS DOUBLE) AS DECIMAL(38, 12)), 2) AS DECIMAL(10, 2)) AS total_fare
+  FROM ride_fares
+)
+SELECT window_start, Borough, count(*) AS rides, count(f.rideId) AS paid_rides,
+       CAST(coalesce(sum(total_fare), 0) AS DECIMAL(20, 2)) AS total_fare
+FROM r LEFT JOIN zone_cells USING (cell_id) LEFT JOIN taxi_zones USING (LocationID) LEFT JOIN f ON f.rideId = r.rideId
+GROUP BY 1, 2
+"""

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake import schemas
+from ridelake.plans import inputs
 from ridelake.plans.clicks import clicks_per_window
 from ridelake.session import fresh_dir, use_utc
 from ridelake.sinks.merge import read_merged
 from ridelake.sources.feeds import valid_clicks
 from ridelake.sources.streams import read_table_stream
-from ridelake.sources.tables import table_path
-from ridelake.streaming import apps, jobs, spikes
+from ridelake.sources.tables import read_table, table_path
+from ridelake.streaming import apps, borough_revenue, jobs, spikes
 from ridelake.streaming.runner import finish, start_file_sink
 
 
@@ -135,6 +136,17 @@ def payment_spike_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return spikes.current_alerts(spark, out)
 
 
+def borough_ride_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rides and fares per hour and borough of the start; final result of the catch-up run."""
+    use_utc(spark)
+    out, _, ck = _dirs(spark, "borough-revenue")
+    finish(borough_revenue.borough_revenue_app(
+        spark, read_table_stream(spark, table_path(base_dir, "ride_events"), schemas.RIDE_EVENT),
+        read_table_stream(spark, table_path(base_dir, "ride_fares"), schemas.FARE),
+        read_table(spark, base_dir, "zone_cells"), inputs.zones(spark, base_dir), out, ck, available_now=True))
+    return borough_revenue.borough_revenue(spark, out)
+
+
 def read_open_windows(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
     """Windows that a stopped click count has not published yet, with their counts so far.
 

@@ -69,6 +69,7 @@ CASES = [
     (travel.zone_pair_travel_times, travel.TRAVEL_TIMES_SQL),
     (revenue.daily_revenue_mart, revenue.DAILY_REVENUE_SQL),
     (catchup.city_border_crossings, rides.BORDER_CROSSINGS_SQL),
+    (catchup.borough_ride_revenue, rides.BOROUGH_REVENUE_SQL),
     (catchup.payment_spike_alerts, spend.PAYMENT_SPIKES_SQL),
 ]
 
