@@ -25,6 +25,8 @@ from ridelake.sources.tables import read_table
 FREQUENT, MOST_FREQUENT = 8, 1 << 20
 #: Bits of a set's parity signature, as a power of two. Each shingle flips one of them.
 PARITY_BITS = 10
+#: What tells sets apart: their size and two sums of hashes.
+KEY = ["n", "mark_a", "mark_b"]
 
 
 def _shingle_runs(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -86,6 +88,11 @@ def _rare_first(hashes: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], par
     return size << np.uint64(58) | hashes >> np.uint64(6)
 
 
+def _marks(own: np.ndarray) -> tuple[np.uint64, np.uint64]:
+    """Two sums of hashes that equal sets have in common."""
+    return mix(own).sum(), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()
+
+
 def _parity(own: np.ndarray) -> np.ndarray:
     """A bit for each class of hashes: whether the set has an odd number of shingles in it."""
     odd = np.bincount((own >> np.uint64(64 - PARITY_BITS)).astype(np.int64), minlength=1 << PARITY_BITS) & 1
@@ -104,7 +111,7 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
                 sizes = np.array([len(own) for own in sets])
                 ranks = np.split(_rare_first(np.concatenate(sets), frequent.value, parts), np.cumsum(sizes)[:-1])
                 rare = [np.sort(r)[:n - (percent * n + 99) // 100 + 1 if n else 0].view(np.int64) for r, n in zip(ranks, sizes)]
-                marks = np.array([(mix(own).sum(), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum()) for own in sets], np.uint64).view(np.int64)
+                marks = np.array([_marks(own) for own in sets], np.uint64).view(np.int64)
                 parity = [_parity(own) for own in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(sizes)), pa.array(sizes, pa.int64()),
@@ -116,15 +123,15 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _shared_postings(postings: DataFrame, percent: int) -> DataFrame:
-    """The postings whose shingle another document has too, each with a hub of its group.
+    """The postings whose shingle another set has too, each with a hub of its group.
 
     Sorted postings are range-partitioned, so a frequent shingle spreads over
     several tasks, each of which names a hub of its own. The hub is the first
-    document of about the same size. A lone posting at the edge of a
+    set of about the same size. A lone posting at the edge of a
     partition stays, as its shingle may go on in the next one.
     """
     step = np.log(100 / percent) if percent < 100 else 1e-9
-    schema = pa.schema([(c, pa.int64()) for c in ("shingle", "place", "doc_id", "n", "hub")])
+    schema = pa.schema([(c, pa.int64()) for c in ("shingle", "place", "node", "n", "hub")])
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, hub, earlier, first = None, None, False, True
@@ -132,15 +139,15 @@ def _shared_postings(postings: DataFrame, percent: int) -> DataFrame:
             if not batch.num_rows:
                 continue
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            key, n, doc = (table.column(c).to_numpy() for c in ("shingle", "n", "doc_id"))
+            key, n, node = (table.column(c).to_numpy() for c in ("shingle", "n", "node"))
             same = key[1:] == key[:-1]
             size = np.floor(np.log(n) / step)
             new = np.append(True, ~same | (size[1:] != size[:-1]))
             if hub is not None and (hub[0], hub[1]) == (key[0], size[0]):
                 at, hubs = np.maximum.accumulate(np.where(new, np.arange(len(key)), 0)), None
-                hubs = np.where(at == 0, hub[2], doc[at])
+                hubs = np.where(at == 0, hub[2], node[at])
             else:
-                hubs = doc[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
+                hubs = node[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
             keep = np.append(earlier, same) | np.append(same, False)
             keep[0] |= first
             out = table.append_column("hub", pa.array(hubs)).slice(0, len(key) - 1).filter(pa.array(keep[:-1]))
@@ -151,8 +158,8 @@ def _shared_postings(postings: DataFrame, percent: int) -> DataFrame:
         if held is not None:
             yield pa.RecordBatch.from_arrays([*held.columns, pa.array([hub[2]])], schema=schema)
 
-    return postings.repartitionByRange("shingle", "n", "doc_id").sortWithinPartitions("shingle", "n", "doc_id") \
-        .mapInArrow(share, "shingle long, place long, doc_id long, n long, hub long")
+    return postings.repartitionByRange("shingle", "n", "node").sortWithinPartitions("shingle", "n", "node") \
+        .mapInArrow(share, "shingle long, place long, node long, n long, hub long")
 
 
 def _same_size(a: str, b: str, percent: int) -> F.Column:
@@ -176,39 +183,55 @@ def _alike(a: str, b: str, size_a: str, size_b: str, percent: int) -> F.Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, compared once each on whole sets."""
+    """The pairs (a, b) of sets that are similar enough, compared once each as a whole."""
+
+    def side(name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.struct(*KEY).alias(f"key_{name}"), F.col("first").alias(f"first_{name}"),
+                           F.col("parity").alias(f"parity_{name}"))
+
     pairs = stored(
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("p_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("p_b")), "b")
-        .where(_same_size("n_a", "n_b", percent))
-        .where(_alike("p_a", "p_b", "n_a", "n_b", percent))
-        .select("a", "b"), "candidates")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where(_same_size("key_a.n", "key_b.n", percent))
+        .where(_alike("parity_a", "parity_b", "key_a.n", "key_b.n", percent))
+        .drop("parity_a", "parity_b"), "candidates")
+    wanted = pairs.select(F.col("first_a").alias("doc_id")).union(pairs.select("first_b")).where("doc_id is not null").distinct()
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, hashes, bounds in _shingle_runs(batch, width):
-                own = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1], bounds[1:])]
+            for _, hashes, bounds in _shingle_runs(batch, width):
+                own = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+                marks = np.array([_marks(each) for each in own], np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, len(own)), pa.array(own, pa.list_(pa.int64()))], ["id", "own"])
+                    [pa.array([len(each) for each in own], pa.int64()), pa.array(marks[:, 0]), pa.array(marks[:, 1]),
+                     pa.array([each.view(np.int64) for each in own], pa.list_(pa.int64()))], [*KEY, "own"])
 
-    own = rows_with(docs, wanted).mapInArrow(whole_sets, "id long, own array<long>")
-    common = F.size(F.array_intersect("own_a", "own_b"))
-    return (pairs.join(own.select(F.col("id").alias("a"), F.col("own").alias("own_a")), "a")
-            .join(own.select(F.col("id").alias("b"), F.col("own").alias("own_b")), "b")
-            .withColumn("common", common)
-            .where(_enough("common", "size(own_a)", "size(own_b)", percent)).select("a", "b"))
+    texts = rows_with(docs, wanted).union(docs.where("doc_id is null"))
+    own = texts.mapInArrow(whole_sets, "n long, mark_a long, mark_b long, own array<long>") \
+        .select(F.struct(*KEY).alias("key"), "own").dropDuplicates(["key"])
+    return (pairs.join(own.select(F.col("key").alias("key_a"), F.col("own").alias("own_a")), "key_a")
+            .join(own.select(F.col("key").alias("key_b"), F.col("own").alias("own_b")), "key_b")
+            .withColumn("common", F.size(F.array_intersect("own_a", "own_b")))
+            .where(_enough("common", "key_a.n", "key_b.n", percent)).select("a", "b"))
 
 
 def _mixed(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Postings of the shingles that documents of several groups have, with the main group of each shingle."""
-    placed = shared.drop("hub").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .withColumn("component", F.coalesce("component", "doc_id"))
+    """Postings of the shingles that sets of several groups have, with the main group of each shingle."""
+    placed = shared.drop("hub").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     counts = placed.groupBy("shingle", "component").agg(F.count("*").alias("members"))
     mains = counts.groupBy("shingle").agg(F.count("*").alias("groups"), F.max_by("component", "members").alias("main"))
     return placed.join(mains.where("groups > 1").select("shingle", "main"), "shingle")
 
 
+def _sets_of_one_id(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between the sets of each id that has several."""
+    several = rows.where("n > 0 and doc_id is not null").groupBy("doc_id").agg(
+        *(F.min(c).alias(f"least_{c}") for c in KEY), *(F.max(c).alias(f"most_{c}") for c in KEY)) \
+        .where(" or ".join(f"least_{c} != most_{c}" for c in KEY)).select("doc_id")
+    held = stored(rows.select("doc_id", *KEY).join(several, "doc_id").join(sets.select("node", *KEY), KEY)
+                  .select("doc_id", "node").distinct(), "sets-of-one-id")
+    return held.join(held.groupBy("doc_id").agg(F.min("node").alias("a")), "doc_id").where("a != node").select("a", F.col("node").alias("b"))
+
+
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents that are linked by near copies of one another.
@@ -222,27 +245,27 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
 
     Equal sets are compared as one. Inside a large group of near copies, all
     are first compared with a few hubs, and with others as long as that finds
-    many links; only documents that are still in different groups are then
+    many links; only sets that are still in different groups are then
     compared with one another, so that no link between groups is lost and a
     group of copies costs no square of its size.
 
-    A null or empty text has no shingle and links with nothing. Rows with one
-    id count as one document that has the links of each. A row without an id
-    takes part with its text, and its component is null if no row with an id
-    has the same set.
+    A row with a null or empty text has no shingle and links with nothing.
+    Other rows with one id count as one document that has the links of each.
+    A row without an id links like any other, and documents can be linked
+    through it; its component is null if it reaches no row with an id.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    sets, equal = stored(_profiles(docs, width, percent), "shingle-sets"), ["n", "mark_a", "mark_b"]
-    firsts = stored(sets.where("n > 0").groupBy(*equal).agg(F.min("doc_id").alias("first")), "equal-sets")
-    single = sets.join(firsts.where("first is not null").select(F.col("first").alias("doc_id"), *equal), ["doc_id", *equal], "left_semi")
-    postings = single.select("doc_id", "n", F.posexplode("rare").alias("place", "shingle")).select(
-        "shingle", F.col("place").cast("long").alias("place"), "doc_id", "n")
+    rows = stored(_profiles(docs, width, percent), "shingle-sets")
+    sets = stored(rows.where("n > 0").groupBy(*KEY).agg(
+        F.min("doc_id").alias("first"), F.first("rare").alias("rare"), F.first("parity").alias("parity"))
+        .withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
+    postings = sets.select("node", "n", F.posexplode("rare").alias("place", "shingle")).select(
+        "shingle", F.col("place").cast("long").alias("place"), "node", "n")
     shared = stored(_shared_postings(postings, percent), "shared-shingles")
 
-    sizes = single.select("doc_id", "n", "parity").dropDuplicates(["doc_id"])
-    hubs = shared.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(_verified(hubs, docs, sizes, width, percent), "hub-links")
-    groups = connected_components(links)
+    hubs = shared.where("hub != node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    links = stored(_verified(hubs, docs, sets, width, percent), "hub-links")
+    groups = connected_components(links.union(_sets_of_one_id(rows, sets)))
 
     seed, found, tried = 0, 1, 1
     while True:
@@ -250,37 +273,37 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80,
         if 10 * found <= tried:  # what is left is for the comparison of groups
             break
         hub = mixed.where("component = main").groupBy("shingle").agg(
-            F.min_by("doc_id", F.xxhash64("doc_id", "shingle", F.lit(seed))).alias("hub"))
+            F.min_by("node", F.xxhash64("node", "shingle", F.lit(seed))).alias("hub"))
         tries = stored(mixed.where("component != main").join(hub, "shingle").select(
-            F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct(), "hub-pairs")
-        more = stored(_verified(tries, docs, sizes, width, percent), "hub-links")
+            F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct(), "hub-pairs")
+        more = stored(_verified(tries, docs, sets, width, percent), "hub-links")
         seed, found, tried = seed + 1, more.count(), tries.count()
         if found:
             groups = connected_components(groups.toDF("a", "b").union(more))
 
-    placed = mixed.join(sizes.select("doc_id", "parity"), "doc_id")
+    placed = mixed.join(sets.select("node", "parity"), "node")
     rest = F.expr("1 + least(x.place, y.place) + least(x.n - x.place, y.n - y.place) - 1")
     pairs = (placed.where("component != main").alias("x").join(
         placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & F.expr(
-            "x.component != y.component and (y.component = y.main or x.doc_id < y.doc_id)")
+            "x.component != y.component and (y.component = y.main or x.node < y.node)")
         & _same_size("x.n", "y.n", percent)
         & (F.lit(100 + percent) * rest >= F.lit(percent) * F.expr("x.n + y.n"))
         & _alike("x.parity", "y.parity", "x.n", "y.n", percent))
-        .select(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b"),
-                F.expr("if(x.doc_id < y.doc_id, x.place, y.place)").alias("place_a"),
-                F.expr("if(x.doc_id < y.doc_id, y.place, x.place)").alias("place_b"),
-                F.expr("if(x.doc_id < y.doc_id, x.n, y.n)").alias("size_a"),
-                F.expr("if(x.doc_id < y.doc_id, y.n, x.n)").alias("size_b"))
+        .select(F.expr("least(x.node, y.node)").alias("a"), F.expr("greatest(x.node, y.node)").alias("b"),
+                F.expr("if(x.node < y.node, x.place, y.place)").alias("place_a"),
+                F.expr("if(x.node < y.node, y.place, x.place)").alias("place_b"),
+                F.expr("if(x.node < y.node, x.n, y.n)").alias("size_a"),
+                F.expr("if(x.node < y.node, y.n, x.n)").alias("size_b"))
         .groupBy("a", "b").agg(F.count("*").alias("seen"), *(F.max(c).alias(c) for c in ("place_a", "place_b", "size_a", "size_b")))
         .where(_enough("seen + least(size_a - place_a, size_b - place_b) - 1", "size_a", "size_b", percent))
         .select("a", "b"))
-    more = stored(_verified(pairs, docs, sizes, width, percent), "cross-links")
+    more = stored(_verified(pairs, docs, sets, width, percent), "cross-links")
     if not more.isEmpty():
         groups = connected_components(groups.toDF("a", "b").union(more))
-    firsts = firsts.join(groups.withColumnRenamed("node", "first"), "first", "left") \
-        .select(*(F.col(c).alias(f"own_{c}") for c in equal), F.coalesce("component", "first").alias("component_id"))
-    return sets.select("doc_id", *equal).join(
-        firsts, [F.col(c) == F.col(f"own_{c}") for c in equal], "left").select(
+    placed = sets.select("node", "first", *KEY).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    names = placed.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = placed.join(names, "component").select(*KEY, "component_id")
+    return rows.select("doc_id", *KEY).join(named, KEY, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
 
 

@@ -55,6 +55,19 @@ def test_near_copies_match_all_pairs(docs, texts, width, percent):
     assert len(got) == len(texts) + len(ODD)
 
 
+def test_near_copies_linked_through_repeated_and_missing_ids(spark):
+    r = random.Random(5)
+    text = lambda: [str(r.randrange(10**6)) for _ in range(60)]
+    changed = lambda words, *at: " ".join("x" if k in at else w for k, w in enumerate(words))
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(5, changed(a)), (5, changed(b)), (1, changed(a)), (2, changed(b, 0)),  # 5 has two texts
+            (10, changed(c)), (None, changed(c, 0, 1, 2)), (11, changed(c, 0, 1, 2, 57, 58, 59)),  # linked only through the row without an id
+            (20, changed(d)), (20, changed(d)), (20, ""), (None, changed(e)), (None, changed(e, 0))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((x["doc_id"], x["component_id"]) for x in ngram_join.near_copies(docs, 4, 85).collect()), key=str)
+    assert got == sorted([(5, 1), (5, 1), (1, 1), (2, 1), (10, 10), (None, 10), (11, 10), (20, 20), (20, 20), (20, 20), (None, None), (None, None)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([*((k, k + 1) for k in range(60)), (5, 5), (100, 90), (None, 3)], "a long, b long")
     got = dict(map(tuple, components.connected_components(links).collect()))
