@@ -42,7 +42,8 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     """The most frequent shingles of all texts, sorted, and the logarithm of their number.
 
     Shingles travel as packed 32-bit marks, dealt out by the other half of
-    their hash, so that all of them can be counted at little cost.
+    their hash, so that all of them can be counted at little cost. Each run of
+    texts sends a mark once, and how often it came again.
     """
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -50,25 +51,29 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
         for batch in batches:
             for _, hashes, _ in _shingle_runs(batch, width):
                 part = (hashes >> np.uint64(32)) % np.uint64(parts)
-                both = np.sort(part << np.uint64(32) | hashes & np.uint64(2**32 - 1))
+                both, times = np.unique(part << np.uint64(32) | hashes & np.uint64(2**32 - 1), return_counts=True)
                 at = np.searchsorted(both, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
-                marks = both.astype("<u4")
+                marks, often = both.astype("<u4"), np.flatnonzero(times > 1)
+                again, of = np.stack([marks[often], times[often] - 1], 1).astype("<u4"), np.searchsorted(often, at)
                 there = np.flatnonzero(np.diff(at))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(there), pa.array([marks[at[k]:at[k + 1]].tobytes() for k in there], pa.binary())], ["part", "marks"])
+                    [pa.array(there), pa.array([marks[at[k]:at[k + 1]].tobytes() for k in there], pa.binary()),
+                     pa.array([again[of[k]:of[k + 1]].tobytes() for k in there], pa.binary())], ["part", "marks", "again"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {}
+        held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
-            for k, marks in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held.setdefault(k, []).append(np.frombuffer(marks.as_py(), "<u4"))
+            for k, marks, again in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                held.setdefault(k, []).append((np.frombuffer(marks.as_py(), "<u4"), np.frombuffer(again.as_py(), "<u4").reshape(-1, 2)))
         for k in list(held):
-            marks, times = np.unique(np.concatenate(held.pop(k)), return_counts=True)
+            marks, again = map(np.concatenate, zip(*held.pop(k)))
+            marks, times = np.unique(marks, return_counts=True)
+            np.add.at(times, np.searchsorted(marks, again[:, 0]), again[:, 1].astype(np.int64))
             often = times >= FREQUENT
             yield pa.RecordBatch.from_arrays(
                 [pa.array((k << 32) + marks[often].astype(np.int64)), pa.array(np.log2(times[often]).astype(np.int32))], ["mark", "size"])
 
-    counted = stored(docs.select("text").mapInArrow(pack, "part long, marks binary").repartition("part")
+    counted = stored(docs.select("text").mapInArrow(pack, "part long, marks binary, again binary").repartition("part")
                      .mapInArrow(count, "mark long, size int"), "frequent-shingles")
     total, least = 0, 63
     for size, n in sorted(((r["size"], r["count"]) for r in counted.groupBy("size").count().collect()), reverse=True):
