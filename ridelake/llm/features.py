@@ -58,12 +58,16 @@ def bin_edges(statistics: np.ndarray) -> np.ndarray:
     return np.quantile(statistics, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
 
 
+def statistic_features(statistics: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The features that stand for the bins of the statistics, text by text."""
+    return np.column_stack([np.searchsorted(edges[k], statistics[:, k]) + k * BINS for k in range(len(edges))]).ravel() + (1 << WORD_BITS)
+
+
 def vectors(described: tuple, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sparse rows for a model, in order of the texts: text, feature and value."""
     text, index, weight, statistics = described
     n, m = statistics.shape
-    bins = np.column_stack([np.searchsorted(edges[k], statistics[:, k]) + k * BINS for k in range(m)]).ravel()
     row = np.concatenate([text, np.repeat(np.arange(n), m)])
     order = np.argsort(row, kind="stable")
-    return (row[order], np.concatenate([index, bins + (1 << WORD_BITS)])[order],
+    return (row[order], np.concatenate([index, statistic_features(statistics, edges)])[order],
             np.concatenate([weight, np.full(n * m, m**-0.5)])[order])

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.features import STATISTICS, RUN_BYTES, describe, vectors
+from ridelake.llm.features import STATISTICS, RUN_BYTES, describe, statistic_features
 from ridelake.llm.storage import stored
 from ridelake.llm.text import pieces
 
@@ -20,18 +20,29 @@ TRAINING_WORDS = 5_000_000
 
 @dataclass
 class Examples:
-    """Hashed words and statistics of labelled texts."""
+    """Hashed words and statistics of labelled texts; ``sizes`` has the number of distinct words of each."""
 
     labels: np.ndarray
-    row: np.ndarray
+    sizes: np.ndarray
     index: np.ndarray
     weight: np.ndarray
     statistics: np.ndarray
 
     def vectors(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sparse rows for a model: text, feature and value."""
-        row, feature, value = vectors((self.row, self.index, self.weight, self.statistics), edges)
-        return row.astype(np.int32), feature.astype(np.int32), value.astype(np.float32)
+        """Sparse rows for a model: text, feature and value.
+
+        They are filled in place and in 32 bits, as all of them are in the driver's memory at once.
+        """
+        n, m = self.statistics.shape
+        size = self.sizes + m
+        row = np.repeat(np.arange(n, dtype=np.int32), size)
+        tail = (np.cumsum(size)[:, None] + np.arange(-m, 0)).ravel()
+        word = np.ones(len(row), bool)
+        word[tail] = False
+        feature, value = np.empty(len(row), np.int32), np.empty(len(row), np.float32)
+        feature[word], value[word] = self.index, self.weight
+        feature[tail], value[tail] = statistic_features(self.statistics, edges), m**-0.5
+        return row, feature, value
 
 
 def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,5 +78,5 @@ def training_examples(docs: DataFrame, labels: DataFrame, label: str, rows: int,
         .select("label", "index", "weight", "statistics").toArrow().combine_chunks()
     index, weight = (table.column(c).combine_chunks() for c in ("index", "weight"))
     statistics = table.column("statistics").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(STATISTICS))
-    return Examples(np.array(table.column("label").to_pylist()), np.repeat(np.arange(len(table)), np.diff(index.offsets.to_numpy())),
+    return Examples(np.array(table.column("label").to_pylist()), np.diff(index.offsets.to_numpy()),
                     index.flatten().to_numpy(zero_copy_only=False), weight.flatten().to_numpy(zero_copy_only=False), statistics)
