@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import geo
@@ -13,17 +13,18 @@ KM_PER_DEGREE = 110.25
 TIME_PIECE = 15 * 60
 
 
-def near_pairs(left: DataFrame, points: DataFrame, radius_km: float) -> DataFrame:
-    """Rows of ``left`` with the rows of ``points`` at most ``radius_km`` away, and ``distance_km``.
+def near_pairs(left: DataFrame, points: DataFrame, cell_km: float) -> DataFrame:
+    """Rows of ``left`` with the rows of ``points`` at most ``reach_km`` away, and ``distance_km``.
 
-    ``left`` has ``lon`` and ``lat``, ``points`` has ``point_lon`` and
-    ``point_lat``; both have ``time_piece``. Each point lies in one grid cell as
-    high as the radius. A row of ``left`` looks into all cells that its circle
-    touches, so near pairs always meet and far ones hardly ever do.
+    ``left`` has ``lon``, ``lat`` and ``reach_km``, ``points`` has ``point_lon``
+    and ``point_lat``; both have ``time_piece``. Each point lies in one grid
+    cell ``cell_km`` high. A row of ``left`` looks into all cells that its
+    circle touches, so near pairs always meet and far ones hardly ever do.
     """
-    size = radius_km / KM_PER_DEGREE
-    # The circle is wider in degrees of longitude; a thousandth more covers rounding.
-    wide = F.lit(size * 1.001) / F.cos(F.radians("lat"))
+    size = cell_km / KM_PER_DEGREE
+    # A thousandth more covers rounding; the circle is wider in degrees of longitude.
+    high = F.col("reach_km") * F.lit(1.001 / KM_PER_DEGREE) + F.lit(1e-9)
+    wide = high / F.cos(F.radians("lat"))
     lon, lat = F.col("lon"), F.col("lat")
 
     def cell(x):
@@ -31,13 +32,13 @@ def near_pairs(left: DataFrame, points: DataFrame, radius_km: float) -> DataFram
 
     known = left.where(~F.isnan(lon) & ~F.isnan(lat) & (F.abs(lat) < 89))
     looking = known.withColumn("cell_x", F.explode(F.sequence(cell(lon - wide), cell(lon + wide)))) \
-        .withColumn("cell_y", F.explode(F.sequence(cell(lat - size * 1.001), cell(lat + size * 1.001))))
+        .withColumn("cell_y", F.explode(F.sequence(cell(lat - high), cell(lat + high))))
     lying = points.where(~F.isnan("point_lon") & ~F.isnan("point_lat")).withColumns(
         {"cell_x": cell(F.col("point_lon")), "cell_y": cell(F.col("point_lat"))})
     dlon, dlat = F.col("point_lon") - lon, F.col("point_lat") - lat
     distance = KM_PER_DEGREE * F.sqrt(dlat * dlat + F.pow(dlon * F.cos(F.radians(lat)), F.lit(2.0)))
     return looking.join(lying, ["time_piece", "cell_x", "cell_y"]).withColumn("distance_km", distance) \
-        .where(F.col("distance_km") <= radius_km).drop("cell_x", "cell_y")
+        .where(F.col("distance_km") <= F.col("reach_km")).drop("cell_x", "cell_y")
 
 
 def free_periods(events: DataFrame, longest: str = "INTERVAL 1 HOUR") -> DataFrame:
@@ -54,20 +55,30 @@ def free_periods(events: DataFrame, longest: str = "INTERVAL 1 HOUR") -> DataFra
 
 
 def nearest_free(events: DataFrame, radius_km: float = 5.0) -> DataFrame:
-    """For each ride, the free taxis near its start: how many, and the nearest of them."""
+    """For each ride, the free taxis near its start: how many, and the nearest of them.
+
+    Rides and taxis meet twice: first for the number and the least distance,
+    then, no farther than that, for the smallest taxi there. So only single
+    numbers are kept for a ride, and its pairs are never sorted or stored.
+    """
     seconds = F.unix_seconds
     start = rides.starts(events).select("rideId", "startTime", geo.dbl("startLon").alias("lon"), geo.dbl("startLat").alias("lat"))
     asked = start.withColumn("time_piece", F.floor(seconds("startTime") / TIME_PIECE))
     pieces = F.sequence(F.floor(seconds("free_from") / TIME_PIECE), F.floor(seconds("free_until") / TIME_PIECE))
     free = free_periods(events).withColumn("time_piece", F.explode(pieces))
     at = F.col("startTime")
-    found = near_pairs(asked, free, radius_km).where(
-        (at >= F.col("free_from")) & (at <= F.col("free_until")) & (F.col("next_end").isNull() | (at < F.col("next_end"))))
-    best = F.min(F.struct("distance_km", "taxiId"))
-    nearest = found.groupBy("rideId").agg(F.count(F.lit(1)).alias("free_taxis"), best.alias("best"))
-    return start.select("rideId", "startTime").join(nearest, "rideId", "left").select(
+
+    def found(looking: DataFrame) -> GroupedData:
+        return near_pairs(looking, free, radius_km).where(
+            (at >= F.col("free_from")) & (at <= F.col("free_until")) & (F.col("next_end").isNull() | (at < F.col("next_end")))).groupBy("rideId")
+
+    near = found(asked.withColumn("reach_km", F.lit(radius_km))).agg(
+        F.count(F.lit(1)).alias("free_taxis"), F.min("distance_km").alias("reach_km"))
+    counted = asked.join(near, "rideId", "left")
+    nearest = found(counted.where("free_taxis > 0").drop("free_taxis")).agg(F.min("taxiId").alias("nearest_taxi"))
+    return counted.join(nearest, "rideId", "left").select(
         "rideId", "startTime", F.coalesce("free_taxis", F.lit(0).cast("long")).alias("free_taxis"),
-        F.col("best.taxiId").alias("nearest_taxi"), F.col("best.distance_km").alias("distance_km"))
+        "nearest_taxi", F.col("reach_km").alias("distance_km"))
 
 
 def nearest_free_taxi(spark: SparkSession, base_dir: str) -> DataFrame:

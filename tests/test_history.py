@@ -3,7 +3,7 @@
 import datetime as dt
 from pathlib import Path
 
-from ridelake import jobs
+from ridelake import jobs, schemas
 from ridelake.plans import fares, history, inputs, nearby, revenue
 from ridelake.plans.trips import with_pickup_date
 from ridelake.sinks import jdbc
@@ -56,6 +56,20 @@ def test_reports_match_sql(spark, sf0001, odd):
         assert_matches_sql(nearby.nearest_free_taxi(spark, folder), folder, nearby.NEAREST_FREE_SQL)
 
 
+def test_nearest_of_equally_near_taxis_without_sorting_pairs(spark):
+    def ride(number: int, taxi: int, start: int, end: int | None, lat: float) -> tuple:
+        clock = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+        stop = clock + dt.timedelta(minutes=end) if end is not None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        return number, end is None, clock + dt.timedelta(minutes=start), stop, -74.0, lat, -74.0, lat, 1, taxi, taxi
+
+    rows = [ride(1, 7, 0, 10, 40.5 + 1 / 64), ride(2, 3, 0, 12, 40.5 - 1 / 64), ride(3, 1, 0, 14, 40.5 + 1 / 32),
+            ride(4, 2, 0, 14, 40.75), ride(5, 9, 20, None, 40.5), ride(6, 9, 5, None, 40.5)]
+    found = nearby.nearest_free(spark.createDataFrame(rows, schemas.RIDE_EVENT))
+    assert {r["rideId"]: (r["free_taxis"], r["nearest_taxi"], r["distance_km"]) for r in found.collect()} == {
+        5: (3, 3, 110.25 / 64), 6: (0, None, None)}
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bucketed_rides_and_fares_join_in_place(spark, sf0001, scratch):
     events, paid = jobs.bucket_rides(spark, sf0001, scratch, buckets=4)
     joined = fares.rides_with_fares(events.hint("merge"), paid.hint("merge"))
