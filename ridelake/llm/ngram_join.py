@@ -25,13 +25,17 @@ from ridelake.sources.tables import read_table
 FREQUENT, MOST_FREQUENT = 8, 1 << 20
 #: Bits of a set's parity signature, as a power of two. Each shingle flips one of them.
 PARITY_BITS = 10
+#: Texts are hashed in runs of about this many bytes; the numbers in between take fifty times the memory.
+RUN_BYTES = 1 << 18
+#: Shingles of several runs that are counted together before they travel.
+COUNTED_AT_ONCE = 1 << 18
 #: What tells sets apart: their size and two sums of hashes.
 KEY = ["n", "mark_a", "mark_b"]
 
 
 def _shingle_runs(batch: pa.RecordBatch, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """First row, shingle hashes and their bounds by text, for runs of rows of a batch."""
-    for first, data, offsets in pieces(batch.column("text")):
+    for first, data, offsets in pieces(batch.column("text"), RUN_BYTES):
         data = LOWER[data]
         starts, ends, before = words(data, offsets)
         hashes, text, _ = shingles(Hasher(data).spans(starts, ends), before, width)
@@ -42,23 +46,34 @@ def frequent_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     """The most frequent shingles of all texts, sorted, and the logarithm of their number.
 
     Shingles travel as packed 32-bit marks, dealt out by the other half of
-    their hash, so that all of them can be counted at little cost. Each run of
-    texts sends a mark once, and how often it came again.
+    their hash, so that all of them can be counted at little cost. A few runs
+    of texts together send a mark once, and how often it came again.
     """
     parts = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held, size = [], 0
         for batch in batches:
             for _, hashes, _ in _shingle_runs(batch, width):
-                part = (hashes >> np.uint64(32)) % np.uint64(parts)
-                both, times = np.unique(part << np.uint64(32) | hashes & np.uint64(2**32 - 1), return_counts=True)
-                at = np.searchsorted(both, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
-                marks, often = both.astype("<u4"), np.flatnonzero(times > 1)
-                again, of = np.stack([marks[often], times[often] - 1], 1).astype("<u4"), np.searchsorted(often, at)
-                there = np.flatnonzero(np.diff(at))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(there), pa.array([marks[at[k]:at[k + 1]].tobytes() for k in there], pa.binary()),
-                     pa.array([again[of[k]:of[k + 1]].tobytes() for k in there], pa.binary())], ["part", "marks", "again"])
+                held.append(hashes)
+                size += len(hashes)
+                if size >= COUNTED_AT_ONCE:
+                    yield np.concatenate(held)
+                    held, size = [], 0
+        if size:
+            yield np.concatenate(held)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes in gathered(batches):
+            part = (hashes >> np.uint64(32)) % np.uint64(parts)
+            both, times = np.unique(part << np.uint64(32) | hashes & np.uint64(2**32 - 1), return_counts=True)
+            at = np.searchsorted(both, np.arange(parts + 1, dtype=np.uint64) << np.uint64(32))
+            marks, often = both.astype("<u4"), np.flatnonzero(times > 1)
+            again, of = np.stack([marks[often], times[often] - 1], 1).astype("<u4"), np.searchsorted(often, at)
+            there = np.flatnonzero(np.diff(at))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(there), pa.array([marks[at[k]:at[k + 1]].tobytes() for k in there], pa.binary()),
+                 pa.array([again[of[k]:of[k + 1]].tobytes() for k in there], pa.binary())], ["part", "marks", "again"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}

@@ -24,6 +24,8 @@ from ridelake.llm.text import Hasher, pieces
 from ridelake.session import fresh_dir
 from ridelake.sources.tables import read_table
 
+#: Texts are encoded in runs of about this many bytes; the numbers in between take fifty times the memory.
+RUN_BYTES = 1 << 18
 #: Ids in a shard, over which a writer starts the next one; bounds a task's memory.
 SHARD_IDS = 1 << 22
 BLOCK = 512
@@ -128,12 +130,12 @@ class Encoder:
     are kept under its two hashes. New stretches that start with a space go
     to the tokenizer together; the byte lengths of the ids tell where each
     one ends. Added tokens such as an end-of-text mark are never cut, and a
-    stretch with one is encoded alone. When the table is half full it starts
-    anew, which bounds memory; long texts are looked up in parts that always
-    fit the other half.
+    stretch with one is encoded alone. The table grows with the stretches in
+    it. When the largest one is half full it starts anew, which bounds memory;
+    long texts are looked up in parts that always fit the other half.
     """
 
-    SLOTS = 1 << 22
+    FIRST_SLOTS, SLOTS = 1 << 18, 1 << 22
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -149,22 +151,36 @@ class Encoder:
         self._clear()
 
     def _clear(self) -> None:
-        self._keys = np.zeros(self.SLOTS, np.uint64)
-        self._marks = np.zeros(self.SLOTS, np.uint32)
-        self._at = np.zeros(self.SLOTS, np.int64)
-        self._size = np.zeros(self.SLOTS, np.int32)
+        self._empty_slots(min(self.FIRST_SLOTS, self.SLOTS))
         self._ids, self._filled, self._used = np.zeros(1 << 20, np.uint32), 0, 0
 
+    def _empty_slots(self, slots: int) -> None:
+        self._keys = np.zeros(slots, np.uint64)
+        self._marks = np.zeros(slots, np.uint32)
+        self._at = np.zeros(slots, np.int64)
+        self._size = np.zeros(slots, np.int32)
+
+    def _make_room(self, more: int) -> None:
+        """Double the table until it is at most half full with ``more`` stretches, or as large as it may be."""
+        slots = len(self._keys)
+        while slots < self.SLOTS and 2 * (self._used + more) > slots:
+            slots *= 2
+        if slots > len(self._keys):
+            there = np.flatnonzero(self._keys)
+            held = [each[there] for each in (self._keys, self._marks, self._at, self._size)]
+            self._empty_slots(slots)
+            self._put(*held)
+
     def _slots(self, keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
         """Slot of each key; -1 for keys that are not there."""
         found = np.full(len(keys), -1, np.int64)
-        left, slot = np.arange(len(keys)), (keys & np.uint64(self.SLOTS - 1)).astype(np.int64)
+        left, slot = np.arange(len(keys)), (keys & np.uint64(len(self._keys) - 1)).astype(np.int64)
         while len(left):
             there = self._keys[slot]
             hit = (there == keys[left]) & (self._marks[slot] == marks[left])
             found[left[hit]] = slot[hit]
             on = ~hit & (there != 0)
-            left, slot = left[on], (slot[on] + 1) & (self.SLOTS - 1)
+            left, slot = left[on], (slot[on] + 1) & (len(self._keys) - 1)
         return found
 
     def _add(self, keys: np.ndarray, marks: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
@@ -173,15 +189,19 @@ class Encoder:
         at = self._filled + np.cumsum(sizes) - sizes
         self._ids[self._filled:self._filled + len(ids)] = ids
         self._filled += len(ids)
+        self._make_room(len(keys))
         self._used += len(keys)
-        left, slot = np.arange(len(keys)), (keys & np.uint64(self.SLOTS - 1)).astype(np.int64)
+        self._put(keys, marks, at, sizes)
+
+    def _put(self, keys: np.ndarray, marks: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> None:
+        left, slot = np.arange(len(keys)), (keys & np.uint64(len(self._keys) - 1)).astype(np.int64)
         while len(left):
             free = self._keys[slot] == 0
             self._keys[slot[free]] = keys[left[free]]
             won = free & (self._keys[slot] == keys[left])
             taken = slot[won]
             self._marks[taken], self._at[taken], self._size[taken] = marks[left[won]], at[left[won]], sizes[left[won]]
-            left, slot = left[~won], (slot[~won] + 1) & (self.SLOTS - 1)
+            left, slot = left[~won], (slot[~won] + 1) & (len(self._keys) - 1)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts one after another, and the number of ids of each text."""
@@ -331,7 +351,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             return pa.RecordBatch.from_pylist([row], schema)
 
         for batch in batches:
-            for first, data, offsets in pieces(batch.column(1)):
+            for first, data, offsets in pieces(batch.column(1), RUN_BYTES):
                 ids, lengths = encoder.encode(data, offsets)
                 ids = np.insert(ids, np.cumsum(lengths), end_id)
                 parts.append(ids.astype(np.uint16) if len(encoder._bytes) <= 1 << 16 else ids)

@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ridelake.llm import components, decontamination, exact_dedup, line_dedup, mixing, ngram_join, quality, token_files
@@ -124,6 +126,38 @@ def test_text_with_more_stretches_than_the_table_holds(monkeypatch):
     assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == want
 
 
+def peak_bytes(work):
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_long_batches_are_hashed_and_encoded_in_little_memory():
+    r = random.Random(9)
+    words = ["".join(r.choice("abcdefgh") for _ in range(5)) for _ in range(5000)]
+    texts = pa.array([" ".join(r.choices(words, k=300)) for _ in range(2500)])
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    assert texts.nbytes > 4e6
+    assert peak_bytes(lambda: [None for _ in ngram_join._shingle_runs(batch, 5)]) < 4e7
+    path, data = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), np.frombuffer(texts[0].as_py().encode(), np.uint8)
+    assert peak_bytes(lambda: token_files.Encoder(path).encode(data, np.array([0, len(data)]))) < 6e7
+
+
+def test_encoder_keeps_its_stretches_when_its_table_grows(monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(token_files.Encoder, "FIRST_SLOTS", 4)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = token_files.Encoder(path), Tokenizer.from_file(path)
+    for text in ("a first text", " ".join(map(str, range(1000))), "a first text", " ".join(map(str, range(5000)))):
+        ids, _ = encoder.encode(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder._used == np.count_nonzero(encoder._keys) <= len(encoder._keys) // 2
+
+
 def test_leaks_found_when_edited(spark):
     r = random.Random(8)
     word = lambda: "".join(r.choice("abcdefgh") for _ in range(4))
