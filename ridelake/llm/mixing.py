@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ridelake.llm.features import N_FEATURES, RUN_BYTES, bin_edges, describe, vectors
 from ridelake.llm.storage import stored
 from ridelake.llm.text import pieces
-from ridelake.llm.training import Examples, training_examples
+from ridelake.llm.training import Examples, free_gathered, training_examples
 from ridelake.sources.tables import read_table
 
 #: Most labelled documents that the domain classifier learns from.
@@ -60,6 +60,8 @@ def domain_posteriors(docs: DataFrame, labelled: DataFrame, rows: int = TRAINING
     domains = sorted(set(examples.labels.tolist())) or ["unknown"]
     model = docs.sparkSession.sparkContext.broadcast(
         _train(examples, np.searchsorted(domains, examples.labels), len(domains)))
+    del examples
+    free_gathered()
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges, weights = model.value

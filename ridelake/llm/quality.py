@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm.features import N_FEATURES, RUN_BYTES, bin_edges, describe, vectors
 from ridelake.llm.text import pieces
-from ridelake.llm.training import Examples, training_examples
+from ridelake.llm.training import Examples, free_gathered, training_examples
 from ridelake.sources.tables import read_table
 
 #: Most labelled documents that a model learns from; they are chosen by a hash of their id.
@@ -95,7 +95,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     null, or without a document, are left out; without any labels, all scores
     are one half.
     """
-    return train(training_examples(docs, labels.where(~held_out(F.col("doc_id"))), label_col, rows))
+    model = train(training_examples(docs, labels.where(~held_out(F.col("doc_id"))), label_col, rows))
+    free_gathered()
+    return model
 
 
 def _scores(model: FactorisationMachine, texts: pa.Array) -> np.ndarray:

@@ -57,6 +57,11 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(list(statistics.astype(np.float32)), pa.list_(pa.float32()))], ["doc_id", "label", "index", "weight", "statistics"])
 
 
+def free_gathered() -> None:
+    """Give the memory of gathered rows that are no longer used back to the system; Arrow would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def training_examples(docs: DataFrame, labels: DataFrame, label: str, rows: int, words: int = TRAINING_WORDS) -> Examples:
     """At most ``rows`` labelled documents, the first by a hash of their id.
 
@@ -76,6 +81,7 @@ def training_examples(docs: DataFrame, labels: DataFrame, label: str, rows: int,
     total = F.sum(F.size("index")).over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     table = described.orderBy(*order).limit(rows).withColumn("total", total).where(F.col("total") <= words) \
         .select("label", "index", "weight", "statistics").toArrow().combine_chunks()
+    free_gathered()
     index, weight = (table.column(c).combine_chunks() for c in ("index", "weight"))
     statistics = table.column("statistics").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(STATISTICS))
     return Examples(np.array(table.column("label").to_pylist()), np.diff(index.offsets.to_numpy()),

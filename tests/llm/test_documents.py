@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridelake.llm import components, decontamination, exact_dedup, line_dedup, mixing, ngram_join, quality, token_files
+from ridelake.llm import components, decontamination, exact_dedup, line_dedup, mixing, ngram_join, quality, storage, token_files
 from tests.conftest import data_root
 
 SCHEMA = "doc_id long, text string, n int, size string, mark int"
@@ -76,6 +76,14 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(61), 0), 90: 90, 100: 90}
 
 
+def test_components_of_settled_links_take_no_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, label: written.append(label) or storage.stored(df, label))
+    links = spark.createDataFrame([(3, 1), (1, 7), (7, 1), (9, 4)], "a long, b long")
+    assert dict(map(tuple, components.connected_components(links).collect())) == {1: 1, 3: 1, 7: 1, 4: 4, 9: 4}
+    assert len(written) == 1
+
+
 def test_token_files_round_trip(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
