@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridelake.functions import geo
@@ -10,16 +10,19 @@ from ridelake.plans import inputs, rides
 
 KM_PER_DEGREE = 110.25
 #: Free taxis and rides meet only in the same piece of time.
-TIME_PIECE = 15 * 60
+TIME_PIECE = 30 * 60
 
 
-def near_pairs(left: DataFrame, points: DataFrame, cell_km: float) -> DataFrame:
+def near_pairs(left: DataFrame, points: DataFrame, cell_km: float, only: Column) -> DataFrame:
     """Rows of ``left`` with the rows of ``points`` at most ``reach_km`` away, and ``distance_km``.
 
     ``left`` has ``lon``, ``lat`` and ``reach_km``, ``points`` has ``point_lon``
     and ``point_lat``; both have ``time_piece``. Each point lies in one grid
     cell ``cell_km`` high. A row of ``left`` looks into all cells that its
-    circle touches, so near pairs always meet and far ones hardly ever do.
+    circle touches, so near pairs always meet. The row is sent once for each
+    of these cells: small cells send more rows, large ones compare more pairs.
+    ``only`` must hold for a pair too; it and the latitudes are compared
+    first, as a distance costs far more.
     """
     size = cell_km / KM_PER_DEGREE
     # A thousandth more covers rounding; the circle is wider in degrees of longitude.
@@ -37,20 +40,21 @@ def near_pairs(left: DataFrame, points: DataFrame, cell_km: float) -> DataFrame:
         {"cell_x": cell(F.col("point_lon")), "cell_y": cell(F.col("point_lat"))})
     dlon, dlat = F.col("point_lon") - lon, F.col("point_lat") - lat
     distance = KM_PER_DEGREE * F.sqrt(dlat * dlat + F.pow(dlon * F.cos(F.radians(lat)), F.lit(2.0)))
-    return looking.join(lying, ["time_piece", "cell_x", "cell_y"]).withColumn("distance_km", distance) \
-        .where(F.col("distance_km") <= F.col("reach_km")).drop("cell_x", "cell_y")
+    return looking.join(lying, ["time_piece", "cell_x", "cell_y"]).where(only & (F.abs(dlat) <= high)) \
+        .withColumn("distance_km", distance).where(F.col("distance_km") <= F.col("reach_km")).drop("cell_x", "cell_y")
 
 
 def free_periods(events: DataFrame, longest: str = "INTERVAL 1 HOUR") -> DataFrame:
     """When and where each taxi stood free: from the end of a ride until its next one, for an hour at most.
 
-    The last moment of a period belongs to it, except where another ride ends
-    just then; that ride's own period goes on from there.
+    The last moment of a period belongs to it. Where another ride ends, that
+    ride's own period goes on, so the one before ends a microsecond earlier.
     """
     done = rides.ends(events).where("endTime >= startTime")
     later = Window.partitionBy("taxiId").orderBy("endTime", "rideId").rowsBetween(1, Window.unboundedFollowing)
-    until = F.least(F.col("endTime") + F.expr(longest), F.min("startTime").over(later))
-    return done.select("taxiId", F.col("endTime").alias("free_from"), until.alias("free_until"), F.min("endTime").over(later).alias("next_end"),
+    until = F.least(F.col("endTime") + F.expr(longest), F.min("startTime").over(later),
+                    F.min("endTime").over(later) - F.expr("INTERVAL '0.000001' SECOND"))
+    return done.select("taxiId", F.col("endTime").alias("free_from"), until.alias("free_until"),
                        geo.dbl("endLon").alias("point_lon"), geo.dbl("endLat").alias("point_lat")).where("free_from <= free_until")
 
 
@@ -59,7 +63,8 @@ def nearest_free(events: DataFrame, radius_km: float = 5.0) -> DataFrame:
 
     Rides and taxis meet twice: first for the number and the least distance,
     then, no farther than that, for the smallest taxi there. So only single
-    numbers are kept for a ride, and its pairs are never sorted or stored.
+    numbers are kept for a ride, and its pairs are never sorted or stored. A
+    ride with one free taxi has its answer after the first time.
     """
     seconds = F.unix_seconds
     start = rides.starts(events).select("rideId", "startTime", geo.dbl("startLon").alias("lon"), geo.dbl("startLat").alias("lat"))
@@ -69,16 +74,18 @@ def nearest_free(events: DataFrame, radius_km: float = 5.0) -> DataFrame:
     at = F.col("startTime")
 
     def found(looking: DataFrame) -> GroupedData:
-        return near_pairs(looking, free, radius_km).where(
-            (at >= F.col("free_from")) & (at <= F.col("free_until")) & (F.col("next_end").isNull() | (at < F.col("next_end")))).groupBy("rideId")
+        stood_free = (at >= F.col("free_from")) & (at <= F.col("free_until"))
+        return near_pairs(looking, free, 2 * radius_km, stood_free).groupBy("rideId")
 
     near = found(asked.withColumn("reach_km", F.lit(radius_km))).agg(
-        F.count(F.lit(1)).alias("free_taxis"), F.min("distance_km").alias("reach_km"))
+        F.count(F.lit(1)).alias("free_taxis"), F.min("distance_km").alias("reach_km"), F.min("taxiId").alias("one_taxi"))
     counted = asked.join(near, "rideId", "left")
-    nearest = found(counted.where("free_taxis > 0").drop("free_taxis")).agg(F.min("taxiId").alias("nearest_taxi"))
+    # Either use of the first numbers reads all of them, so they and the free taxis are computed once.
+    nearest = found(counted.where("free_taxis > 1 and one_taxi is not null").drop("free_taxis", "one_taxi")).agg(F.min("taxiId").alias("nearest_taxi"))
     return counted.join(nearest, "rideId", "left").select(
         "rideId", "startTime", F.coalesce("free_taxis", F.lit(0).cast("long")).alias("free_taxis"),
-        "nearest_taxi", F.col("reach_km").alias("distance_km"))
+        F.when(F.col("free_taxis") > 1, F.col("nearest_taxi")).otherwise(F.col("one_taxi")).alias("nearest_taxi"),
+        F.col("reach_km").alias("distance_km"))
 
 
 def nearest_free_taxi(spark: SparkSession, base_dir: str) -> DataFrame:

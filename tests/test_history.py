@@ -1,6 +1,7 @@
 """Reports from trips stored by date, joins by distance and joins of bucketed tables."""
 
 import datetime as dt
+import re
 from pathlib import Path
 
 from ridelake import jobs, schemas
@@ -56,12 +57,14 @@ def test_reports_match_sql(spark, sf0001, odd):
         assert_matches_sql(nearby.nearest_free_taxi(spark, folder), folder, nearby.NEAREST_FREE_SQL)
 
 
-def test_nearest_of_equally_near_taxis_without_sorting_pairs(spark):
-    def ride(number: int, taxi: int, start: int, end: int | None, lat: float) -> tuple:
-        clock = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
-        stop = clock + dt.timedelta(minutes=end) if end is not None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-        return number, end is None, clock + dt.timedelta(minutes=start), stop, -74.0, lat, -74.0, lat, 1, taxi, taxi
+def ride(number: int, taxi: int | None, start: int, end: int | None, lat: float) -> tuple:
+    """An event of a made-up ride, in minutes from noon: its END, or its START if it has no end."""
+    clock = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+    stop = clock + dt.timedelta(minutes=end) if end is not None else dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return number, end is None, clock + dt.timedelta(minutes=start), stop, -74.0, lat, -74.0, lat, 1, taxi, taxi
+
 
+def test_nearest_of_equally_near_taxis_without_sorting_pairs(spark):
     rows = [ride(1, 7, 0, 10, 40.5 + 1 / 64), ride(2, 3, 0, 12, 40.5 - 1 / 64), ride(3, 1, 0, 14, 40.5 + 1 / 32),
             ride(4, 2, 0, 14, 40.75), ride(5, 9, 20, None, 40.5), ride(6, 9, 5, None, 40.5)]
     found = nearby.nearest_free(spark.createDataFrame(rows, schemas.RIDE_EVENT))
@@ -70,6 +73,20 @@ def test_nearest_of_equally_near_taxis_without_sorting_pairs(spark):
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_free_taxis_travel_once_for_both_searches(spark):
+    rows = [ride(1, 7, 0, 10, 40.5), ride(2, 7, 10, 20, 40.75), ride(3, None, 0, 15, 40.75), ride(4, None, 60, 70, 40.5), ride(5, 3, 65, 70, 40.5),
+            ride(6, 9, 10, None, 40.5), ride(7, 9, 15, None, 40.75), ride(8, 9, 20, None, 40.75), ride(9, 9, 70, None, 40.5)]
+    found = nearby.nearest_free(spark.createDataFrame(rows, schemas.RIDE_EVENT))
+    assert {r["rideId"]: (r["free_taxis"], r["nearest_taxi"], r["distance_km"]) for r in found.collect()} == {
+        6: (1, 7, 0.0), 7: (1, None, 0.0), 8: (2, 7, 0.0), 9: (2, 3, 0.0)}
+    large = spark.newSession()
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = nearby.nearest_free(large.createDataFrame(rows, schemas.RIDE_EVENT))._jdf.queryExecution().executedPlan().toString()
+    # Those of the rides for either search, and one of the taxis.
+    assert len(re.findall(r"[-:] Exchange hashpartitioning\(time_piece", plan)) == 3
+
+
 def test_bucketed_rides_and_fares_join_in_place(spark, sf0001, scratch):
     events, paid = jobs.bucket_rides(spark, sf0001, scratch, buckets=4)
     joined = fares.rides_with_fares(events.hint("merge"), paid.hint("merge"))
