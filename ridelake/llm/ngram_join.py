@@ -203,7 +203,12 @@ def _alike(a: str, b: str, size_a: str, size_b: str, percent: int) -> F.Column:
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets that are similar enough, compared once each as a whole."""
+    """The pairs (a, b) of sets that are similar enough, compared once each as a whole.
+
+    The sizes are columns of their own in the stored pairs. Read from the keys
+    in the last comparison, they would put a filter on the sets of one side,
+    and all whole sets would be made and shuffled again for the other side.
+    """
 
     def side(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.struct(*KEY).alias(f"key_{name}"), F.col("first").alias(f"first_{name}"),
@@ -213,7 +218,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(_same_size("key_a.n", "key_b.n", percent))
         .where(_alike("parity_a", "parity_b", "key_a.n", "key_b.n", percent))
-        .drop("parity_a", "parity_b"), "candidates")
+        .withColumns({"size_a": F.col("key_a.n"), "size_b": F.col("key_b.n")}).drop("parity_a", "parity_b"), "candidates")
     wanted = pairs.select(F.col("first_a").alias("doc_id")).union(pairs.select("first_b")).where("doc_id is not null").distinct()
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +236,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, pe
     return (pairs.join(own.select(F.col("key").alias("key_a"), F.col("own").alias("own_a")), "key_a")
             .join(own.select(F.col("key").alias("key_b"), F.col("own").alias("own_b")), "key_b")
             .withColumn("common", F.size(F.array_intersect("own_a", "own_b")))
-            .where(_enough("common", "key_a.n", "key_b.n", percent)).select("a", "b"))
+            .where(_enough("common", "size_a", "size_b", percent)).select("a", "b"))
 
 
 def _mixed(shared: DataFrame, groups: DataFrame) -> DataFrame:

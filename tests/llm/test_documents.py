@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ridelake.llm import components, decontamination, exact_dedup, line_dedup, mixing, ngram_join, quality, storage, token_files
 from tests.conftest import data_root
@@ -70,6 +71,16 @@ def test_near_copies_linked_through_repeated_and_missing_ids(spark):
     assert got == sorted([(5, 1), (5, 1), (1, 1), (2, 1), (10, 10), (None, 10), (11, 10), (20, 20), (20, 20), (20, 20), (None, None), (None, None)], key=str)
 
 
+def test_whole_sets_are_made_once_for_both_sides_of_the_pairs(spark, docs):
+    large = spark.newSession()
+    large.conf.set("spark.sql.adaptive.enabled", "false")
+    texts = large.createDataFrame(docs.select("doc_id", "text").collect(), "doc_id long, text string")
+    sets = ngram_join._profiles(texts, 5, 80).where("n > 1").withColumns({"first": F.col("doc_id"), "node": F.col("doc_id")})
+    pairs = sets.alias("x").join(sets.alias("y"), F.expr("x.node < y.node")).selectExpr("x.node as a", "y.node as b")
+    plan = ngram_join._verified(pairs, texts, sets, 5, 80)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow whole_sets") == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([*((k, k + 1) for k in range(60)), (5, 5), (100, 90), (None, 3)], "a long, b long")
     got = dict(map(tuple, components.connected_components(links).collect()))
