op4_secret_scan: leave the texts in place and send only the index's answer

Symptom: op4_secret_scan shuffled 114 MB for 0.10 GB of documents.
Evidence: 113 MB were the texts themselves, moved only to attach the rules that each may match; the index and its candidates take 1 MB.
Fix: candidates are summed up by a hash value of the id, in at most 262,144 rows, and this table is broadcast; documents that share a hash value share their rules, which costs a search and changes no result.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 614 -> 254 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 34 -> 1 MB; at 6 GB of input CPU 4391 -> 1810 s, shuffle 6.89 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 99 -> 30 s, peak JVM execution memory of a task 36 -> 6 MB; with hot keys, at 0.6 GB of input CPU 308 -> 170 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 34 -> 1 MB.

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from ridelake.llm.spans import count_of, find_spans, listed, no_spans, rank_of
 from ridelake.sources.tables import read_table
 
+#: Hash values that stand for the ids of candidates; the broadcast table of candidates never has more rows.
+ID_MARKS = 1 << 18
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -94,12 +97,21 @@ def find_secrets(docs: DataFrame, rules: list[Rule] = RULES, id_col: str = "doc_
     Spans of one rule are leftmost first and do not overlap; spans of
     different rules may. They are sorted by start and then by the order of
     the rules, and count code points. A null text counts as empty and has no
-    spans. Every row gives a row; rows with one id, or without any, share
-    their candidates, which changes no result.
+    spans. Every row gives a row.
+
+    Texts stay where they are: the index says for each hash value of an id
+    which rules its documents may match, and only this small table travels.
+    Rows with one hash value share their rules, which changes no result.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     indexed = [r for r in rules if all(trigram_query(r.pattern))]
-    found = docs.join(rule_candidates(docs, indexed), F.col("doc_id").eqNullSafe(F.col("of")), "left")
+
+    def mark(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(ID_MARKS))
+
+    candidates = rule_candidates(docs, indexed).select(mark("of").alias("mark"), F.explode("kinds").alias("kind")) \
+        .groupBy("mark").agg(F.collect_set("kind").alias("kinds"))
+    found = docs.withColumn("mark", mark("doc_id")).join(F.broadcast(candidates), "mark", "left")
 
     def spans(rule: Rule) -> Column:
         every = find_spans(F.col("text"), rule.kind, rule.pattern)
