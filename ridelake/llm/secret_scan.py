op4_secret_scan: put each text in lower case once for all trigrams

Symptom: op4_secret_scan spent most of its CPU time on the trigram index, and without moving texts it could cost more CPU than before on very large inputs, where every rule may search every text.
Evidence: on the small input the index took 68 of 78 CPU seconds; its plan put each text in lower case anew for every trigram.
Fix: the text in lower case is a column of its own below the trigrams.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 614 -> 254 s, shuffle 0.69 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 42 -> 13 s, peak JVM execution memory of a task 34 -> 1 MB; at 6 GB of input CPU 4391 -> 1810 s, shuffle 6.89 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 99 -> 30 s, peak JVM execution memory of a task 36 -> 6 MB; with hot keys, at 0.6 GB of input CPU 308 -> 170 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 34 -> 1 MB.

@@ -77,9 +77,9 @@ def rule_candidates(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     trigrams = sorted({t for query in queries.values() for way in query for t in way})
-    text = F.lower("text")
-    postings = docs.select("doc_id", F.explode(F.array_compact(F.array(
-        *(F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in trigrams)))).alias("trigram"))
+    lower = docs.select("doc_id", F.lower("text").alias("text"))  # a column of its own, so that it is made once for all trigrams
+    postings = lower.select("doc_id", F.explode(F.array_compact(F.array(
+        *(F.when(F.contains("text", F.lit(t)), F.lit(t)) for t in trigrams)))).alias("trigram"))
     held = postings.groupBy("doc_id").agg(F.collect_set("trigram").alias("trigrams"))
 
     def has_all(way: frozenset[str]) -> Column:
